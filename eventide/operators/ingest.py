@@ -121,8 +121,13 @@ def normalize(events: DataFrame) -> DataFrame:
 
 
 def with_event_time(events: DataFrame, column: str = "ts") -> DataFrame:
-    """Adds ``event_time``, the strict ISO-8601 reading of ``column`` (or null)."""
-    return events.withColumn("event_time", parse_event_time(column))
+    """Adds ``event_time``, the strict ISO-8601 reading of ``column`` (or null).
+
+    The value is produced by a one-element ``explode`` so that the optimizer
+    cannot copy the parsing expression into each filter and projection that
+    uses it; every record's time is parsed once.
+    """
+    return events.select("*", F.explode(F.array(parse_event_time(column))).alias("event_time"))
 
 
 def reasons_expr(max_skew: str = MAX_CLOCK_SKEW, ingest_col: str = "ingest_time") -> Column:

@@ -139,18 +139,26 @@ def session_measures(type_col: str = "event_type") -> dict[str, Column]:
     }
 
 
-def session_summary(events: DataFrame) -> DataFrame:
-    """One row per ``(user_id, session_id)``: start, end, duration, type counts and cart value."""
+def session_summary(events: DataFrame, with_source: bool = False) -> DataFrame:
+    """One row per ``(user_id, session_id)``: start, end, duration, type counts and cart value.
+
+    With ``with_source`` it also carries ``traffic_source``, that of the
+    session's earliest event (by time, then id), from the same aggregation.
+    """
     measures = session_measures()
+    extra = [F.min_by("traffic_source", F.struct("event_time", "event_id")).alias("traffic_source")] \
+        if with_source else []
     out = events.groupBy("user_id", "session_id").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         *[c.alias(n) for n, c in measures.items()],
+        *extra,
     )
     return out.select(
         "user_id", "session_id", "session_start", "session_end",
         seconds_between("session_end", "session_start").alias("duration_s"),
         *measures.keys(),
+        *(["traffic_source"] if with_source else []),
     )
 
 

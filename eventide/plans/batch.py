@@ -60,7 +60,7 @@ def raw_timed(envelope: DataFrame) -> DataFrame:
     return parsed.select(
         "topic", "partition", "offset", "ingest_time", "value",
         F.when(is_object, F.col("e.event_type")).alias("event_type"),
-        F.when(is_object, parse_event_time(F.col("e.ts"))).alias("event_time"),
+        F.explode(F.array(F.when(is_object, parse_event_time(F.col("e.ts"))))).alias("event_time"),
         is_object.alias("is_object"),
     )
 
@@ -187,8 +187,7 @@ def funnel_by_traffic_source(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cart_value_by_traffic_source(spark: SparkSession, tables: str) -> DataFrame:
-    events = clean_events(spark, tables)
-    summary = metrics.session_summary(events).join(sessions.session_sources(events), sessions.SESSION_KEYS)
+    summary = metrics.session_summary(clean_events(spark, tables), with_source=True)
     out = summary.groupBy(utc_day("session_start").alias("day"), "traffic_source").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("cart_adds") > 0).alias("sessions_with_cart"),

@@ -11,19 +11,32 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spreads a batch input over all cores when its files yield fewer splits.
+
+    JSON parsing is the costly step and runs where the scan runs; a small
+    table stored as one row group would parse in a single task. Large inputs
+    already have a split per block, so for them this adds nothing (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Log records of the raw topic, read with the envelope schema."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(folder, "raw_events"))
+    return balanced(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(folder, "raw_events")))
 
 
 def read_event_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archived log records: the envelope plus ``ingest_date``."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(folder, "event_archive"))
+    return balanced(spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(folder, "event_archive")))
 
 
 def read_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Records an earlier validator rejected, with their source position."""
-    return spark.read.schema(DEAD_LETTER_TABLE_SCHEMA).parquet(table_path(folder, "dead_letters"))
+    return balanced(spark.read.schema(DEAD_LETTER_TABLE_SCHEMA).parquet(table_path(folder, "dead_letters")))
 
 
 def read_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
