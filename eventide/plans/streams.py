@@ -25,7 +25,9 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def log_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The raw log as a stream, from the Parquet copy in ``tables``."""
-    return read_log_files(spark, tables, glob="raw_events.parquet")
+    return read_log_files(
+        spark, tables, glob="raw_events.parquet", min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def _finish(query: StreamingQuery) -> None:

@@ -44,19 +44,24 @@ def read_log_files(
     path: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A stream of log records from Parquet files with the envelope schema.
 
     The offline stand-in for ``read_log``: archives, replays and exported
     topics. Files are taken oldest first; ``glob`` selects files in a shared
-    folder (such as ``raw_events.parquet``).
+    folder (such as ``raw_events.parquet``). ``min_partitions`` spreads each
+    micro-batch over that many tasks when files are few and large (the file
+    source gives one task per file block); it plays the part of the Kafka
+    source's ``minPartitions`` option.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    stream = reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def write_log(records: DataFrame, brokers: str, topic: str, checkpoint: str | None = None) -> StreamingQuery | None:

@@ -118,6 +118,9 @@ def upsert(
     staging = f"stg_{uuid.uuid4().hex[:16]}"
     opts = dict(properties or {})
     staged = df.withColumn(KEY_COLUMN, key_digest(keys))
+    if url.startswith("jdbc:derby:"):
+        # The embedded database has one writer process; more connections only contend for its locks.
+        staged = staged.coalesce(2)
     writer = staged.write.mode("overwrite").option("batchsize", 5000)
     writer = writer.option("createTableColumnTypes", f"{KEY_COLUMN} {_KEY_TYPE}")
     writer.jdbc(url, staging, properties=opts)
