@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import search_term
 from eventide.functions.time import utc_day
 from eventide.operators.ingest import filter_value
+from eventide.operators.quantiles import exact_quantiles
 
 HOUR = "1 hour"
 MINUTE = "1 minute"
@@ -204,16 +205,24 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def lateness_by_client(events: DataFrame, late_after_s: float = 600.0) -> DataFrame:
-    """Per app version and device: events, late events (lag above ``late_after_s``), median and max lag."""
-    rows = events.withColumn("lag_s", seconds_between("ingest_time", "event_time"))
-    out = rows.groupBy("app_version", "device_os").agg(
+    """Per app version and device: events, late events (lag above ``late_after_s``), median and max lag.
+
+    The exact median comes from ``exact_quantiles``, which never gathers a
+    group's lags in one task; lag is measured in whole microseconds.
+    """
+    keys = ["app_version", "device_os"]
+    lag_us = F.unix_micros("ingest_time") - F.unix_micros("event_time")
+    rows = events.select(*keys, lag_us.alias("lag_us"))
+    out = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("lag_s") > late_after_s).alias("late_events"),
-        F.percentile("lag_s", 0.5).alias("median_lag_s"),
-        F.max("lag_s").alias("max_lag_s"),
+        F.count_if(F.col("lag_us") > late_after_s * 1_000_000).alias("late_events"),
+        (F.max("lag_us") / F.lit(1_000_000.0)).alias("max_lag_s"),
     )
-    return out.select(
-        "app_version", "device_os", "events", "late_events",
+    medians = exact_quantiles(rows, keys, "lag_us", {"median_lag_s": 0.5}, scale=1_000_000.0)
+    cond = out["app_version"].eqNullSafe(medians["app_version"]) & out["device_os"].eqNullSafe(medians["device_os"])
+    joined = out.join(F.broadcast(medians), cond, "left")
+    return joined.select(
+        out["app_version"], out["device_os"], "events", "late_events",
         (F.col("late_events") / F.col("events")).alias("late_share"),
         "median_lag_s", "max_lag_s",
     )
