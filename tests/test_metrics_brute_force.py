@@ -92,3 +92,12 @@ def test_deduplicate_events_laws(spark, data_dir, judged):
     valid = [r for r in judged if not r["reasons"]]
     assert sum(r.copies for r in report) == len(valid)
     assert len(report) == len(brute.clean(judged))
+
+
+def test_page_dwell_across_small_buckets(spark, data_dir, clean):
+    from eventide.operators import sessions
+
+    expected = brute.page_dwell(clean)
+    events = batch.clean_events(spark, f"{data_dir}/{FOLDER}")
+    got = {r.event_id: r.dwell_ms for r in sessions.page_dwell(events, bucket_s=30).collect()}
+    assert got == expected
