@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -318,3 +319,21 @@ def backfill_counts(replayed: DataFrame) -> DataFrame:
     """Hourly valid, deduplicated event counts per type from replayed log records."""
     return metrics.event_counts(ingest.clean(replayed), metrics.HOUR)
 
+
+
+def run_clean_job(spark: SparkSession, tables: str, valid_path: str, dead_letter_path: str) -> tuple[int, int]:
+    """The batch clean path as one job: writes the valid events table and the dead letters.
+
+    Every raw record lands on exactly one side. The prepared records are kept
+    (memory, spilling to disk) while both sides are written, so the log is
+    parsed once; a lost executor's share is recomputed from the source.
+    Returns the row counts of the two outputs.
+    """
+    prepared_df = prepared(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, _ = ingest.split_valid(prepared_df)
+        ingest.deduplicate(valid).select(*ingest.CLEAN_COLUMNS).write.mode("overwrite").parquet(valid_path)
+        ingest.dead_letters(prepared_df).write.mode("overwrite").parquet(dead_letter_path)
+    finally:
+        prepared_df.unpersist()
+    return spark.read.parquet(valid_path).count(), spark.read.parquet(dead_letter_path).count()

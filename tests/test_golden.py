@@ -128,3 +128,16 @@ def test_resume_and_replay(spark, log):
     archived = archive.with_ingest_date(log)
     replayed = archive.replay(archived.unionByName(archived), log, INGEST, "1 days")
     assert replayed.count() == len(LINES)
+
+
+def test_clean_job_writes_both_sides(spark, data_dir):
+    from eventide.config import run_folder
+    from eventide.plans import batch
+
+    out = run_folder(spark, "test_clean_job")
+    folder = f"{data_dir}/sf0.001"
+    n_valid, n_dead = batch.run_clean_job(spark, folder, f"{out}/valid", f"{out}/dead")
+    raw = spark.read.parquet(f"{folder}/raw_events.parquet").count()
+    valid_records = ingest.split_valid(batch.prepared(spark, folder))[0].count()
+    assert n_dead + valid_records == raw
+    assert n_valid == batch.clean_events(spark, folder).count()
