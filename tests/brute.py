@@ -252,3 +252,24 @@ def late_events(judged: list[dict], delay_minutes: int = 10) -> dict[tuple, date
                 out[(r["partition"], r["offset"])] = w
         running = r["event_time"] if running is None else max(running, r["event_time"])
     return out
+
+
+def funnel_by_source(events: list[dict]) -> dict[tuple, int]:
+    by_session = defaultdict(list)
+    for e in events:
+        by_session[(e["user_id"], e["session_id"])].append(e)
+    out = defaultdict(int)
+    for evs in by_session.values():
+        source = min(evs, key=lambda e: (e["event_time"], e["event_id"]))["traffic_source"]
+        t = None
+        reached = 0
+        for stage in ("page_view", "search_query", "cart_add"):
+            times = [e["event_time"] for e in evs if e["event_type"] == stage and (t is None or e["event_time"] >= t)]
+            if not times:
+                break
+            t = min(times)
+            reached += 1
+        if reached:
+            for i in range(1, 4):
+                out[(source, i)] += 1 if i <= reached else 0
+    return dict(out)

@@ -101,3 +101,10 @@ def test_page_dwell_across_small_buckets(spark, data_dir, clean):
     events = batch.clean_events(spark, f"{data_dir}/{FOLDER}")
     got = {r.event_id: r.dwell_ms for r in sessions.page_dwell(events, bucket_s=30).collect()}
     assert got == expected
+
+
+def test_funnel_by_traffic_source(spark, data_dir, clean):
+    expected = brute.funnel_by_source(clean)
+    got = {(r.traffic_source, r.stage): r.sessions
+           for r in batch.funnel_by_traffic_source(spark, f"{data_dir}/{FOLDER}").collect()}
+    assert got == expected
