@@ -1,0 +1,40 @@
+"""Generic streaming sinks: the console and the append-only dead-letter store."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from eventide.config import TRIGGER_INTERVAL
+
+
+def write_console(
+    df: DataFrame,
+    mode: str = "update",
+    truncate: bool = False,
+    trigger: str = TRIGGER_INTERVAL,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Prints each micro-batch with full cell text (Spark still shows 20 rows per batch)."""
+    writer = df.writeStream.outputMode(mode).format("console").option("truncate", str(truncate).lower())
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=trigger).start()
+
+
+def write_dead_letters(
+    rejected: DataFrame, path: str, checkpoint: str | None = None, trigger: str = TRIGGER_INTERVAL
+) -> StreamingQuery | None:
+    """Appends rejected records (original bytes, log position, reasons) to a Parquet store.
+
+    A stream gets its own checkpoint, separate from the valid side, and the
+    file sink commits each batch once; a batch is appended and returns None.
+    """
+    if rejected.isStreaming:
+        return (
+            rejected.writeStream.format("parquet").outputMode("append")
+            .option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger).start()
+        )
+    rejected.write.mode("append").parquet(path)
+    return None
