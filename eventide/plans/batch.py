@@ -176,7 +176,7 @@ def session_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sessionize(spark: SparkSession, tables: str) -> DataFrame:
-    return sessions.sessionize(clean_events(spark, tables))
+    return sessions.sessionize_table(clean_events(spark, tables))
 
 
 def funnel(spark: SparkSession, tables: str) -> DataFrame:

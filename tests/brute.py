@@ -273,3 +273,23 @@ def funnel_by_source(events: list[dict]) -> dict[tuple, int]:
             for i in range(1, 4):
                 out[(source, i)] += 1 if i <= reached else 0
     return dict(out)
+
+
+def sessionize(events: list[dict], gap_s: int = 1800) -> dict[tuple, tuple]:
+    """(user, session, start) -> (end, events, cart_value) for inactivity sessions."""
+    by_session = defaultdict(list)
+    for e in events:
+        by_session[(e["user_id"], e["session_id"])].append(e)
+    out = {}
+    for (u, s), evs in by_session.items():
+        evs.sort(key=lambda e: e["event_time"])
+        cur = []
+        for e in evs + [None]:
+            if cur and (e is None or e["event_time"] - cur[-1]["event_time"] > timedelta(seconds=gap_s)):
+                value = sum((cents(x["price"]) for x in cur if x["event_type"] == "cart_add" and x["price"] is not None),
+                            Decimal("0.00"))
+                out[(u, s, cur[0]["event_time"])] = (cur[-1]["event_time"] + timedelta(seconds=gap_s), len(cur), value)
+                cur = []
+            if e is not None:
+                cur.append(e)
+    return out

@@ -108,3 +108,23 @@ def test_funnel_by_traffic_source(spark, data_dir, clean):
     got = {(r.traffic_source, r.stage): r.sessions
            for r in batch.funnel_by_traffic_source(spark, f"{data_dir}/{FOLDER}").collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("bucket_s", [3600, 600])
+def test_sessionize(spark, data_dir, clean, bucket_s):
+    from eventide.operators import sessions
+
+    expected = brute.sessionize(clean)
+    events = batch.clean_events(spark, f"{data_dir}/{FOLDER}")
+    got = {(r.user_id, r.session_id, _utc(r.session_start)): (_utc(r.session_end), r.events, r.cart_value)
+           for r in sessions.sessionize_table(events, bucket_s=bucket_s).collect()}
+    assert got == expected
+
+
+def test_sessionize_table_equals_session_window(spark, data_dir):
+    from eventide.operators import sessions
+
+    events = batch.clean_events(spark, f"{data_dir}/odd")
+    a = sessions.sessionize_table(events)
+    b = sessions.sessionize(events).select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
