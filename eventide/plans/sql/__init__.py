@@ -1,17 +1,28 @@
-"""Reference SQL for the queries that only touch the log envelope, one file per query.
+"""Reference SQL (DuckDB dialect) for the batch jobs, one file per job of the same name.
 
-Each file states in plain SQL (DuckDB dialect) what the Spark job of the same
-name returns; the tests compare the two.
+Each file states in plain SQL what the Spark job returns; the tests compare
+the two over the same tables. Files that do not begin with ``WITH`` build on
+``validated_records.sql``, the shared parse-repair-validate-deduplicate
+steps, and continue its ``WITH`` list.
 """
 
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
+_SHARED = "validated_records"
+
+
+def _body(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
 def reference_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    if _body(text).upper().startswith("WITH"):
+        return text
+    shared = (_HERE / f"{_SHARED}.sql").read_text()
+    return f"WITH\n{shared}\n{text}"
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _SHARED)
