@@ -11,6 +11,10 @@ partially aggregated count), and keeps the sub-interval that holds the wanted
 rank. With 4096 buckets a range of 2**48 units needs four passes. Only the
 per-group interval state (one row per group and rank) goes through the
 driver between passes.
+
+Groups of at most ``in_memory_rows`` values, whose buffer is known to fit,
+take Spark's ``percentile`` in one aggregation instead; only larger groups
+pay for the passes.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ def exact_quantiles(
     fractions: dict[str, float],
     buckets: int = 4096,
     scale: float = 1.0,
+    in_memory_rows: int = 1_000_000,
 ) -> DataFrame:
     """Per group of ``keys``, the exact quantile of integral column ``value`` for each fraction.
 
@@ -44,7 +49,9 @@ def exact_quantiles(
     ``floor(p * (m - 1))`` and ``ceil(p * (m - 1))`` of the ``m`` sorted
     non-null values, like Spark's ``percentile``. Results are divided by
     ``scale`` and returned as DOUBLE columns named by ``fractions``' keys.
-    Groups with no values are absent.
+    Groups with no values are absent. One row per group passes through the
+    driver, so use it for report-sized groupings (hours, versions, devices),
+    not for one group per user.
     """
     spark = df.sparkSession
     base = df.select(*keys, F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
@@ -55,6 +62,8 @@ def exact_quantiles(
     state = []
     for gid, row in enumerate(stats):
         m = row["_m"]
+        if m <= in_memory_rows:
+            continue
         for name, p in fractions.items():
             pos = p * (m - 1)
             for side, rank in (("floor", math.floor(pos)), ("ceil", math.ceil(pos))):
@@ -72,6 +81,14 @@ def exact_quantiles(
     values_path = f"{run_folder(spark, 'exact_quantiles')}/values"
     tagged.write.parquet(values_path)
     tagged = spark.read.parquet(values_path)
+    small = [gid for gid, row in enumerate(stats) if row["_m"] <= in_memory_rows]
+    in_memory: dict[int, dict[str, float]] = {}
+    if small:
+        small_df = F.broadcast(spark.createDataFrame([(g,) for g in small], "gid INT"))
+        exact = tagged.join(small_df, "gid").groupBy("gid").agg(
+            *[F.percentile(F.col("_v") / F.lit(scale), p).alias(n) for n, p in fractions.items()]
+        )
+        in_memory = {r["gid"]: {n: r[n] for n in fractions} for r in exact.collect()}
     while any(t["hi"] - t["lo"] > 1 for t in state):
         active = [dict(t, tid=i) for i, t in enumerate(state) if t["hi"] - t["lo"] > 1]
         for t in active:
@@ -106,6 +123,10 @@ def exact_quantiles(
     for gid, row in enumerate(stats):
         out = {k: row[k] for k in keys}
         m = row["_m"]
+        if gid in in_memory:
+            out.update(in_memory[gid])
+            rows.append(out)
+            continue
         for name, p in fractions.items():
             pos = p * (m - 1)
             lo_v, hi_v = found[(gid, name)]["floor"], found[(gid, name)]["ceil"]
