@@ -16,6 +16,7 @@ from eventide.functions.text import search_term
 from eventide.functions.time import utc_day
 from eventide.operators.ingest import filter_value
 from eventide.operators.quantiles import exact_quantiles
+from eventide.sources.tables import stage
 
 HOUR = "1 hour"
 MINUTE = "1 minute"
@@ -212,13 +213,13 @@ def lateness_by_client(events: DataFrame, late_after_s: float = 600.0) -> DataFr
     """
     keys = ["app_version", "device_os"]
     lag_us = F.unix_micros("ingest_time") - F.unix_micros("event_time")
-    rows = events.select(*keys, lag_us.alias("lag_us"))
+    rows = stage(events.select(*keys, lag_us.alias("lag_us")), "lateness_by_client")
     out = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("lag_us") > late_after_s * 1_000_000).alias("late_events"),
         (F.max("lag_us") / F.lit(1_000_000.0)).alias("max_lag_s"),
     )
-    medians = exact_quantiles(rows, keys, "lag_us", {"median_lag_s": 0.5}, scale=1_000_000.0)
+    medians = exact_quantiles(rows, keys, "lag_us", {"median_lag_s": 0.5}, scale=1_000_000.0, staged=True)
     cond = out["app_version"].eqNullSafe(medians["app_version"]) & out["device_os"].eqNullSafe(medians["device_os"])
     joined = out.join(F.broadcast(medians), cond, "left")
     return joined.select(

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.config import run_folder
+from eventide.sources.tables import stage
 
 
 def _join_on(keys: list[str], left: DataFrame, right: DataFrame):
@@ -42,6 +42,7 @@ def exact_quantiles(
     buckets: int = 4096,
     scale: float = 1.0,
     in_memory_rows: int = 1_000_000,
+    staged: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``, the exact quantile of integral column ``value`` for each fraction.
 
@@ -51,10 +52,14 @@ def exact_quantiles(
     ``scale`` and returned as DOUBLE columns named by ``fractions``' keys.
     Groups with no values are absent. One row per group passes through the
     driver, so use it for report-sized groupings (hours, versions, devices),
-    not for one group per user.
+    not for one group per user. The input is read several times; unless
+    ``staged`` says it already is a stored table, its two needed columns are
+    staged once first.
     """
     spark = df.sparkSession
     base = df.select(*keys, F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    if not staged:
+        base = stage(base, "exact_quantiles")
     stats = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     ).collect()
@@ -76,11 +81,6 @@ def exact_quantiles(
     tagged = base.join(group_df, _join_on(keys, base, group_df)).select(
         "gid", "_v"
     ) if keys else base.select(F.lit(0).alias("gid"), "_v")
-    # The passes read the values several times: write them once as a two-column
-    # table in the shared checkpoint folder instead of recomputing the input.
-    values_path = f"{run_folder(spark, 'exact_quantiles')}/values"
-    tagged.write.parquet(values_path)
-    tagged = spark.read.parquet(values_path)
     small = [gid for gid, row in enumerate(stats) if row["_m"] <= in_memory_rows]
     in_memory: dict[int, dict[str, float]] = {}
     if small:

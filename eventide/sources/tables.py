@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.config import run_folder
 from eventide.schema import ARCHIVE_SCHEMA, COMMIT_LOG_SCHEMA, DEAD_LETTER_TABLE_SCHEMA, ENVELOPE_SCHEMA
 
 
@@ -42,3 +43,15 @@ def read_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 def read_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Commit log of a streaming consumer."""
     return spark.read.schema(COMMIT_LOG_SCHEMA).parquet(table_path(folder, "committed_offsets"))
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` once as Parquet below the shared checkpoint folder and reads it back.
+
+    For intermediate results read several times: later reads scan the
+    written columns instead of recomputing the lineage, and the copy
+    survives the loss of the executors that computed it.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/staged"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
