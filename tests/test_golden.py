@@ -141,3 +141,21 @@ def test_clean_job_writes_both_sides(spark, data_dir):
     valid_records = ingest.split_valid(batch.prepared(spark, folder))[0].count()
     assert n_dead + valid_records == raw
     assert n_valid == batch.clean_events(spark, folder).count()
+
+
+def test_dashboard_refresh_tables_equal_batch_jobs(spark, data_dir):
+    from eventide.config import run_folder
+    from eventide.plans import batch, refresh
+    from eventide.sources.tables import read_raw_events
+
+    folder = f"{data_dir}/sf0.001"
+    work = run_folder(spark, "test_refresh")
+    url = results.database_url_at(f"{work}/db")
+    tables = {k: refresh.DASHBOARD_TABLES[k] for k in ("product_activity", "search_term_counts", "funnel")}
+    summary = {r.table: r.rows for r in refresh.refresh_dashboards(
+        spark, read_raw_events(spark, folder), url, work, tables).collect()}
+    for name in tables:
+        stored = results.read_table(spark, url, name)
+        direct = getattr(batch, name)(spark, folder)
+        assert summary[name] == direct.count()
+        assert stored.select(*direct.columns).exceptAll(direct).count() == 0
