@@ -43,7 +43,7 @@ def _to_table(
     run = run_folder(spark, job)
     url = results.database_url_at(f"{run}/results_db")
     _finish(jobs.start_upsert(stream, url, "result", keys, f"{run}/checkpoint", AVAILABLE_NOW, mode))
-    return results.read_table(spark, url, "result")
+    return _read_or_empty(spark, url, "result", stream.schema)
 
 
 def event_type_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +52,7 @@ def event_type_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     url = results.database_url_at(f"{run}/results_db")
     sink = jobs.upsert_batches(url, "result", ["window_start", "event_type"])
     _finish(jobs.start_event_type_counts(log_stream(spark, tables), f"{run}/checkpoint", "update", AVAILABLE_NOW, sink))
-    return results.read_table(spark, url, "result")
+    return _read_or_empty(spark, url, "result", RESULT_SCHEMAS["event_type_counts"])
 
 
 def event_type_counts_complete(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,7 +127,7 @@ def top_cart_products_stream(spark: SparkSession, tables: str) -> DataFrame:
         .foreachBatch(jobs.ranked_closed_windows(url, "result", "cart_add", 10)).trigger(availableNow=True)
     )
     _finish(writer.start())
-    return _read_or_empty(spark, url, "result", "top_cart_products")
+    return _read_or_empty(spark, url, "result", RESULT_SCHEMAS["top_cart_products"])
 
 
 def trending_terms_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,18 +139,19 @@ def trending_terms_stream(spark: SparkSession, tables: str) -> DataFrame:
         .foreachBatch(jobs.trending_from_table(url, "term_counts", "result", 10)).trigger(availableNow=True)
     )
     _finish(writer.start())
-    return _read_or_empty(spark, url, "result", "trending_terms")
+    return _read_or_empty(spark, url, "result", RESULT_SCHEMAS["trending_terms"])
 
 
-def _read_or_empty(spark: SparkSession, url: str, table: str, shape: str) -> DataFrame:
-    # A ranking table is created by its first non-empty batch; an input with no
-    # closed window leaves none, which reads as an empty result.
+def _read_or_empty(spark: SparkSession, url: str, table: str, schema) -> DataFrame:
+    # A result table is created by its first non-empty batch; a run that emits
+    # nothing leaves none, which reads as an empty result.
     if results.table_exists(spark, url, table):
         return results.read_table(spark, url, table)
-    return spark.createDataFrame([], RANKING_SCHEMAS[shape])
+    return spark.createDataFrame([], schema)
 
 
-RANKING_SCHEMAS = {
+RESULT_SCHEMAS = {
+    "event_type_counts": "window_start TIMESTAMP, window_end TIMESTAMP, event_type STRING, count BIGINT",
     "top_cart_products": "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, product_id STRING, "
                          "n BIGINT, total_price DECIMAL(18,2)",
     "trending_terms": "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, term STRING, n BIGINT, "

@@ -19,6 +19,7 @@ def read_log(
     topic: str = RAW_TOPIC,
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Subscribes to ``topic`` and yields the envelope columns as a stream.
@@ -26,6 +27,8 @@ def read_log(
     ``starting_offsets`` is ``latest``, ``earliest`` or a per-partition JSON
     (see ``eventide.sources.offsets.starting_offsets_json``);
     ``fail_on_data_loss=False`` carries on past offsets the broker no longer has.
+    ``min_partitions`` splits large topic partitions into more tasks per
+    micro-batch, so parsing is not limited by the topic's partition count.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -34,6 +37,8 @@ def read_log(
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(*ENVELOPE_COLUMNS)

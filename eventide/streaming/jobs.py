@@ -129,7 +129,8 @@ def upsert_batches(url: str, table: str, keys: list[str]) -> Callable[[DataFrame
     key, so a replayed batch leaves the table unchanged.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        results.upsert(batch, url, table, keys)
+        if not batch.isEmpty():
+            results.upsert(batch, url, table, keys)
     return sink
 
 
@@ -171,6 +172,8 @@ def ranked_closed_windows(
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` for append-mode product activity: ranks each closed window, upserts the ranks."""
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         ranked = ranking.top_products(batch, event_type, k)
         results.upsert(ranked, url, table, ["window_start", "rank"])
     return sink
@@ -185,13 +188,19 @@ def trending_from_table(
     against the stored counts of the window before it.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         results.upsert(batch, url, counts_table, ["window_start", "term"])
         closed = batch.select("window_start", "window_end").distinct()
-        stored = results.read_table(batch.sparkSession, url, counts_table)
-        wanted = closed.select(F.col("window_start").alias("w")).unionByName(
-            closed.select(F.expr("window_start - INTERVAL 1 HOUR").alias("w"))
-        ).distinct()
-        nearby = stored.join(wanted, stored["window_start"] == wanted["w"], "left_semi")
-        growth = ranking.term_growth(nearby).join(closed, ["window_start", "window_end"], "left_semi")
+        span = closed.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        # Only the closed windows and the hour before them are read; the range
+        # predicate is evaluated by the database, not after a full table read.
+        stored = results.read_table(batch.sparkSession, url, counts_table).where(
+            (F.col("window_start") >= F.lit(span["lo"]) - F.expr("INTERVAL 1 HOUR"))
+            & (F.col("window_start") <= F.lit(span["hi"]))
+        )
+        growth = ranking.term_growth(stored).join(closed, ["window_start", "window_end"], "left_semi")
         results.upsert(ranking.trending_terms(growth, k), url, trending_table, ["window_start", "rank"])
     return sink

@@ -134,3 +134,13 @@ def test_archive_holds_each_position_once(spark, data_dir):
     assert archived.count() == raw.count()
     assert archived.select("topic", "partition", "offset").distinct().count() == raw.count()
     assert set(archived.columns) == set(ENVELOPE_COLUMNS) | {"ingest_date"}
+
+
+@pytest.mark.parametrize("name", ["event_type_counts_stream", "product_activity_stream", "top_cart_products_stream"])
+def test_empty_log_gives_empty_result(spark, name):
+    folder = tempfile.mkdtemp(prefix="empty-")
+    _write_step(folder, 0, [], 0)
+    os.rename(os.path.join(folder, "step0.parquet"), os.path.join(folder, "raw_events.parquet"))
+    df = getattr(streams, name)(spark, folder)
+    assert df.count() == 0
+    assert "window_start" in df.columns
