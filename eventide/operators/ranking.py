@@ -66,7 +66,7 @@ def head_share(df: DataFrame, key: str, head: int = 50) -> DataFrame:
         F.coalesce(F.sum("h"), F.lit(0)).cast("bigint").alias("head_events"),
         F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("total_events"),
     )
-    return out.select("head_events", "total_events", (F.col("head_events") / F.col("total_events")).alias("share"))
+    return out.select("head_events", "total_events", F.try_divide("head_events", "total_events").alias("share"))
 
 
 def zero_result_terms(searches: DataFrame, k: int = 10) -> DataFrame:
