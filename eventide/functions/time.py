@@ -1,4 +1,4 @@
-"""Time expressions: strict ISO-8601 parsing, UTC days and tumbling windows."""
+"""Time expressions: strict ISO-8601 parsing and UTC calendar days."""
 
 from __future__ import annotations
 
@@ -40,13 +40,3 @@ def parse_event_time(ts: Column | str) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
-
-
-def window_bounds(ts: Column | str, length: str) -> tuple[Column, Column]:
-    """Start and end of the epoch-aligned tumbling window ``[start, end)`` holding ``ts``.
-
-    Use the pair as grouping keys; on a watermarked stream group by
-    ``F.window`` itself (see ``eventide.streaming``) so state can be evicted.
-    """
-    w = F.window(_col(ts), length)
-    return w.start, w.end
