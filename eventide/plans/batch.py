@@ -187,6 +187,11 @@ def funnel_by_traffic_source(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.funnel_by_source(clean_events(spark, tables))
 
 
+def funnel_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The view, search, cart funnel per UTC day of each session's start."""
+    return sessions.funnel_by_day(clean_events(spark, tables))
+
+
 def cart_value_by_traffic_source(spark: SparkSession, tables: str) -> DataFrame:
     summary = metrics.session_summary(clean_events(spark, tables), with_source=True)
     out = summary.groupBy(utc_day("session_start").alias("day"), "traffic_source").agg(
