@@ -98,3 +98,26 @@ def dead_letters_as_log(letters: DataFrame, deduplicated: bool = False) -> DataF
         F.col("source_offset").alias("offset"),
         F.col("ingest_time").alias("timestamp"),
     )
+
+
+def stage_in_log_order(envelope: DataFrame, folder: str, slice_seconds: int = 86_400) -> list[str]:
+    """Writes a stored log as one Parquet folder per ingest-time slice, oldest first.
+
+    Read back with ``read_log_files(spark, folder, max_files_per_trigger=1,
+    recursive=True)``, each slice becomes one micro-batch in log order, so a
+    replay of stored records exercises watermarks and late drops the way the
+    live topic would. The slices are written one after another (their file
+    times give the order), one file per slice, so pick ``slice_seconds`` small
+    enough for a slice to fit one task; the slice list comes from one small
+    aggregate. Returns the written folders.
+    """
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(slice_seconds * 1_000_000))
+    keyed = envelope.select(*ENVELOPE_COLUMNS, slot.alias("_slice"))
+    slices = [r["_slice"] for r in keyed.select("_slice").distinct().orderBy("_slice").collect()]
+    written = []
+    for i, s in enumerate(slices):
+        path = f"{folder.rstrip('/')}/{i:06d}"
+        (keyed.where(F.col("_slice") == s).drop("_slice").coalesce(1)
+         .sortWithinPartitions("timestamp", "partition", "offset").write.parquet(path))
+        written.append(path)
+    return written

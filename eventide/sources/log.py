@@ -50,6 +50,7 @@ def read_log_files(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """A stream of log records from Parquet files with the envelope schema.
 
@@ -65,6 +66,8 @@ def read_log_files(
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     stream = reader.parquet(path).select(*ENVELOPE_COLUMNS)
     return stream.repartition(min_partitions) if min_partitions else stream
 

@@ -111,3 +111,33 @@ def test_audience_approx_within_five_percent(spark, data_dir):
     for k, (events, users) in exact.items():
         assert approx[k][0] == events
         assert abs(approx[k][1] - users) <= 0.05 * users and approx[k][1] >= 1
+
+
+def test_multi_batch_replay_stays_within_bounds(spark, data_dir, judged):
+    """The log replayed one ingest day per micro-batch: late rows are really dropped, within bounds."""
+    from eventide.config import run_folder
+    from eventide.operators import metrics
+    from eventide.sources import archive, results
+    from eventide.sources.log import read_log_files
+    from eventide.sources.tables import read_raw_events
+    from eventide.streaming import jobs
+
+    run = run_folder(spark, "test_replay_stream")
+    folders = archive.stage_in_log_order(read_raw_events(spark, f"{data_dir}/{FOLDER}"), f"{run}/log")
+    assert len(folders) >= 10
+    log = read_log_files(spark, f"{run}/log", max_files_per_trigger=1, recursive=True)
+    url = results.database_url_at(f"{run}/db")
+    stream = metrics.event_counts(jobs.clean_stream(log), metrics.MINUTE)
+    q = jobs.start_upsert(stream, url, "counts", ["window_start", "event_type"], f"{run}/ckpt", {"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    dropped = sum(p["stateOperators"][-1]["numRowsDroppedByWatermark"] for p in q.recentProgress
+                  if p.get("stateOperators"))
+    got = {(brute.utc(r.window_start), r.event_type): r["count"] for r in results.read_table(spark, url, "counts").collect()}
+
+    def key(r):
+        return (brute.floor_to(r["event_time"], 60), r["event_type"])
+    upper = Counter(key(r) for r in judged if not r["reasons"])
+    lower = Counter(key(r) for r in _lower_rows(judged))
+    _check(got, lower, upper)
+    assert dropped > 0 or sum(got.values()) < sum(upper.values())
