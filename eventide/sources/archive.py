@@ -76,7 +76,13 @@ def replay(archive: DataFrame, live: DataFrame, as_of: datetime, retention: str
     dates = F.col("ingest_date").between(F.lit(start.date()), F.lit(as_of.date()))
     old = archive.where(dates).where(in_time).select(*ENVELOPE_COLUMNS)
     new = live.where(in_time).select(*ENVELOPE_COLUMNS)
-    return old.unionByName(new).dropDuplicates(POSITION)
+    both = old.unionByName(new)
+    if both.isStreaming:
+        # Copies of a record share its append time; keying the dedup on it
+        # lets the watermark evict old positions instead of keeping them all.
+        span = int(to_timedelta(retention).total_seconds())
+        return both.withWatermark("timestamp", f"{span} seconds").dropDuplicates(POSITION + ["timestamp"])
+    return both.dropDuplicates(POSITION)
 
 
 def first_dead_letters(letters: DataFrame) -> DataFrame:

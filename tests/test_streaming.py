@@ -144,3 +144,23 @@ def test_empty_log_gives_empty_result(spark, name):
     df = getattr(streams, name)(spark, folder)
     assert df.count() == 0
     assert "window_start" in df.columns
+
+
+def test_replay_as_a_stream_equals_batch(spark, data_dir):
+    from eventide.config import run_folder
+    from eventide.plans import batch
+    from eventide.schema import ARCHIVE_SCHEMA
+    from eventide.sources import archive
+
+    folder = f"{data_dir}/sf0.001"
+    old = spark.readStream.schema(ARCHIVE_SCHEMA).option("pathGlobFilter", "event_archive.parquet").parquet(folder)
+    new = read_log_files(spark, folder, glob="raw_events.parquet")
+    replayed = archive.replay(old, new, batch.REPLAY_AS_OF, batch.REPLAY_RETENTION)
+    out = f"{run_folder(spark, 'test_replay_stream')}"
+    q = (replayed.writeStream.format("parquet").option("path", f"{out}/data")
+         .option("checkpointLocation", f"{out}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{out}/data")
+    want = batch.archive_replay(spark, folder)
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
