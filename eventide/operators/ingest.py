@@ -173,15 +173,17 @@ def split_valid(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prepared.where(empty), prepared.where(~empty)
 
 
-def deduplicate(valid: DataFrame, with_copies: bool = False) -> DataFrame:
+def deduplicate(valid: DataFrame, with_copies: bool = False, columns: list[str] | None = None) -> DataFrame:
     """One row per ``event_id``: the first copy in log order.
 
     A grouped ``min_by`` instead of a ranking window: partial aggregation
     collapses repeats (such as a client that reuses one event id for many
     events) inside each map task before the shuffle, so a hot id never lands
-    whole in one task.
+    whole in one task. ``columns`` limits what the kept row carries through
+    the shuffle (the choice of copy still uses the full log position); by
+    default all clean-table columns.
     """
-    carried = [c for c in CLEAN_COLUMNS if c != "event_id"]
+    carried = [c for c in (columns or CLEAN_COLUMNS) if c != "event_id"]
     aggs = [F.min_by(F.struct(*carried), F.struct(*LOG_ORDER)).alias("_first")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
@@ -192,10 +194,11 @@ def deduplicate(valid: DataFrame, with_copies: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
-def clean(envelope: DataFrame, max_skew: str = MAX_CLOCK_SKEW) -> DataFrame:
-    """Valid, deduplicated events with the clean-table columns."""
+def clean(envelope: DataFrame, max_skew: str = MAX_CLOCK_SKEW, columns: list[str] | None = None) -> DataFrame:
+    """Valid, deduplicated events with the clean-table columns (or only ``columns``, plus ``event_id``)."""
     valid, _ = split_valid(prepare(envelope, max_skew))
-    return deduplicate(valid).select(*CLEAN_COLUMNS)
+    wanted = ["event_id"] + [c for c in (columns or CLEAN_COLUMNS) if c != "event_id"]
+    return deduplicate(valid, columns=wanted).select(*wanted)
 
 
 def dead_letters(prepared: DataFrame) -> DataFrame:

@@ -42,9 +42,18 @@ def prepared(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.prepare(_raw(spark, tables))
 
 
-def clean_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid, deduplicated events: the base table of every metric."""
-    return ingest.clean(_raw(spark, tables))
+def clean_events(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid, deduplicated events: the base table of every metric.
+
+    Reports pass the ``columns`` they read, so the deduplication shuffle
+    carries only those (plus ``event_id``).
+    """
+    return ingest.clean(_raw(spark, tables), columns=columns)
+
+
+# Columns each report reads from the clean events.
+_TIME_TYPE = ["event_time", "event_type"]
+_SESSION = ["user_id", "session_id", "event_time", "event_type"]
 
 
 def raw_timed(envelope: DataFrame) -> DataFrame:
@@ -105,11 +114,11 @@ def dead_letter_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cart_add_events(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest.of_type(clean_events(spark, tables), "cart_add")
+    return ingest.of_type(clean_events(spark, tables, ingest.COMMON_FIELDS + ["event_type"] + ingest.VARIANT_FIELDS["cart_add"]), "cart_add")
 
 
 def search_min_price(spark: SparkSession, tables: str) -> DataFrame:
-    rows = metrics.with_term(clean_events(spark, tables))
+    rows = metrics.with_term(clean_events(spark, tables, _TIME_TYPE + ["query", "filters"]))
     return rows.select("event_id", "event_time", "term", ingest.filter_value("min_price").alias("min_price"))
 
 
@@ -144,23 +153,23 @@ def late_record_drops(spark: SparkSession, tables: str) -> DataFrame:
 # --- metrics over clean events ------------------------------------------------------------------
 
 def product_activity(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.product_activity(clean_events(spark, tables))
+    return metrics.product_activity(clean_events(spark, tables, _TIME_TYPE + ["product_id", "price"]))
 
 
 def search_term_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.search_counts(clean_events(spark, tables))
+    return metrics.search_counts(clean_events(spark, tables, _TIME_TYPE + ["query"]))
 
 
 def category_prices(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.category_prices(clean_events(spark, tables))
+    return metrics.category_prices(clean_events(spark, tables, _TIME_TYPE + ["category_id", "price"]))
 
 
 def search_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.search_outcomes(clean_events(spark, tables))
+    return metrics.search_outcomes(clean_events(spark, tables, _TIME_TYPE + ["query", "filters", "results_count"]))
 
 
 def page_dwell(spark: SparkSession, tables: str) -> DataFrame:
-    return sessions.page_dwell(clean_events(spark, tables))
+    return sessions.page_dwell(clean_events(spark, tables, _SESSION + ["page_type", "engagement_ms"]))
 
 
 def dwell_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,28 +181,28 @@ def dwell_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.session_summary(clean_events(spark, tables))
+    return metrics.session_summary(clean_events(spark, tables, _SESSION + ["price"]))
 
 
 def sessionize(spark: SparkSession, tables: str) -> DataFrame:
-    return sessions.sessionize_table(clean_events(spark, tables))
+    return sessions.sessionize_table(clean_events(spark, tables, _SESSION + ["price"]))
 
 
 def funnel(spark: SparkSession, tables: str) -> DataFrame:
-    return sessions.funnel(clean_events(spark, tables))
+    return sessions.funnel(clean_events(spark, tables, _SESSION + ["traffic_source"]))
 
 
 def funnel_by_traffic_source(spark: SparkSession, tables: str) -> DataFrame:
-    return sessions.funnel_by_source(clean_events(spark, tables))
+    return sessions.funnel_by_source(clean_events(spark, tables, _SESSION + ["traffic_source"]))
 
 
 def funnel_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """The view, search, cart funnel per UTC day of each session's start."""
-    return sessions.funnel_by_day(clean_events(spark, tables))
+    return sessions.funnel_by_day(clean_events(spark, tables, _SESSION + ["traffic_source"]))
 
 
 def cart_value_by_traffic_source(spark: SparkSession, tables: str) -> DataFrame:
-    summary = metrics.session_summary(clean_events(spark, tables), with_source=True)
+    summary = metrics.session_summary(clean_events(spark, tables, _SESSION + ["price", "traffic_source"]), with_source=True)
     out = summary.groupBy(utc_day("session_start").alias("day"), "traffic_source").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("cart_adds") > 0).alias("sessions_with_cart"),
@@ -203,28 +212,28 @@ def cart_value_by_traffic_source(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def audience(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.audience(clean_events(spark, tables))
+    return metrics.audience(clean_events(spark, tables, ["user_id", *metrics.AUDIENCE_DIMENSIONS]))
 
 
 def audience_approx(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.audience_approx(clean_events(spark, tables))
+    return metrics.audience_approx(clean_events(spark, tables, ["user_id", *metrics.AUDIENCE_DIMENSIONS]))
 
 
 def daily_active_users(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.daily_active_users(clean_events(spark, tables))
+    return metrics.daily_active_users(clean_events(spark, tables, ["event_time", "device_os", "user_id"]))
 
 
 def lateness_by_client(spark: SparkSession, tables: str) -> DataFrame:
-    return metrics.lateness_by_client(clean_events(spark, tables))
+    return metrics.lateness_by_client(clean_events(spark, tables, ["app_version", "device_os", "ingest_time", "event_time"]))
 
 
 def product_head_share(spark: SparkSession, tables: str) -> DataFrame:
-    rows = clean_events(spark, tables).where(F.col("event_type").isin(*metrics.PRODUCT_TYPES))
+    rows = clean_events(spark, tables, ["event_type", "product_id"]).where(F.col("event_type").isin(*metrics.PRODUCT_TYPES))
     return ranking.head_share(rows, "product_id", 50)
 
 
 def term_head_share(spark: SparkSession, tables: str) -> DataFrame:
-    return ranking.head_share(metrics.with_term(clean_events(spark, tables)), "term", 50)
+    return ranking.head_share(metrics.with_term(clean_events(spark, tables, ["event_type", "query"])), "term", 50)
 
 
 def top_cart_products(spark: SparkSession, tables: str) -> DataFrame:
@@ -244,7 +253,7 @@ def trending_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def zero_result_terms(spark: SparkSession, tables: str) -> DataFrame:
-    return ranking.zero_result_terms(metrics.with_term(clean_events(spark, tables)), 10)
+    return ranking.zero_result_terms(metrics.with_term(clean_events(spark, tables, _TIME_TYPE + ["query", "results_count"])), 10)
 
 
 # --- data quality over raw records --------------------------------------------------------------
@@ -322,7 +331,7 @@ def archive_replay(spark: SparkSession, tables: str) -> DataFrame:
 
 def backfill_counts(replayed: DataFrame) -> DataFrame:
     """Hourly valid, deduplicated event counts per type from replayed log records."""
-    return metrics.event_counts(ingest.clean(replayed), metrics.HOUR)
+    return metrics.event_counts(ingest.clean(replayed, columns=["event_time", "event_type"]), metrics.HOUR)
 
 
 
