@@ -1,9 +1,9 @@
 -- Every raw record decoded, parsed with the event dictionary, repaired, timed and judged;
 -- then the clean events (valid records, first copy per event_id in log order).
--- A WITH-list body: query files that use it continue after it.
+-- A WITH-list body that reads log_records (see log_*.sql); query files that use it continue after it.
 src AS (
     SELECT topic, "partition", "offset", "timestamp" AS ingest_time, key, value, decode(value) AS t
-    FROM raw_events
+    FROM log_records
 ),
 objects AS (
     SELECT *, coalesce(json_type(CASE WHEN json_valid(t) THEN t END) = 'OBJECT', false) AS is_object FROM src
