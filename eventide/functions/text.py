@@ -26,6 +26,11 @@ def search_term(query: Column | str) -> Column:
     Lower-casing is the locale-independent Unicode mapping, so ``KIŞ`` gives
     ``kiş``. Inner spaces and the Unicode form are kept, so composed and
     decomposed spellings stay different terms.
+
+    Plain ``lower`` follows the JVM's default locale for non-ASCII text (a
+    Turkish locale would give ``kış``); under the ``UNICODE`` collation it
+    uses the root locale. The result is collated back to binary, so terms
+    group and compare byte by byte.
     """
     q = F.col(query) if isinstance(query, str) else query
-    return F.lower(F.btrim(q, F.lit(" ")))
+    return F.collate(F.lower(F.collate(F.btrim(q, F.lit(" ")), "UNICODE")), "UTF8_BINARY")

@@ -159,3 +159,13 @@ def test_dashboard_refresh_tables_equal_batch_jobs(spark, data_dir):
         direct = getattr(batch, name)(spark, folder)
         assert summary[name] == direct.count()
         assert stored.select(*direct.columns).exceptAll(direct).count() == 0
+
+
+def test_search_term_is_locale_independent(spark):
+    from eventide.functions.text import search_term
+
+    # Made-up search texts with Turkish dotted and dotless capitals.
+    df = spark.createDataFrame([("  KIŞ Montu ",), ("İzmir",)], "q STRING")
+    got = [r.t for r in df.select(search_term("q").alias("t")).collect()]
+    assert got == ["kiş montu", "i̇zmir"]
+    assert df.select(search_term("q").alias("t")).schema["t"].dataType.simpleString() == "string"
