@@ -18,6 +18,9 @@ Rules for composing them:
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,20 @@ from eventide.schema import CLEAN_COLUMNS
 from eventide.sources import results
 
 
+@contextmanager
+def _kept(batch: DataFrame):
+    """Keeps a micro-batch's rows (memory, then disk) while a sink reads them more than once.
+
+    Without it every action on the batch DataFrame recomputes the whole
+    micro-batch. Rows lost with an executor are recomputed from the batch's plan.
+    """
+    kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _trigger(writer, trigger: str | dict):
     if isinstance(trigger, dict):
         return writer.trigger(**trigger)
@@ -129,8 +146,9 @@ def upsert_batches(url: str, table: str, keys: list[str]) -> Callable[[DataFrame
     key, so a replayed batch leaves the table unchanged.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            results.upsert(batch, url, table, keys)
+        with _kept(batch) as rows:
+            if not rows.isEmpty():
+                results.upsert(rows, url, table, keys)
     return sink
 
 
@@ -172,10 +190,9 @@ def ranked_closed_windows(
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` for append-mode product activity: ranks each closed window, upserts the ranks."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        ranked = ranking.top_products(batch, event_type, k)
-        results.upsert(ranked, url, table, ["window_start", "rank"])
+        with _kept(batch) as rows:
+            if not rows.isEmpty():
+                results.upsert(ranking.top_products(rows, event_type, k), url, table, ["window_start", "rank"])
     return sink
 
 
@@ -188,19 +205,18 @@ def trending_from_table(
     against the stored counts of the window before it.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        results.upsert(batch, url, counts_table, ["window_start", "term"])
-        closed = batch.select("window_start", "window_end").distinct()
-        span = closed.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-        if span["lo"] is None:
-            return
-        # Only the closed windows and the hour before them are read; the range
-        # predicate is evaluated by the database, not after a full table read.
-        stored = results.read_table(batch.sparkSession, url, counts_table).where(
-            (F.col("window_start") >= F.lit(span["lo"]) - F.expr("INTERVAL 1 HOUR"))
-            & (F.col("window_start") <= F.lit(span["hi"]))
-        )
-        growth = ranking.term_growth(stored).join(closed, ["window_start", "window_end"], "left_semi")
-        results.upsert(ranking.trending_terms(growth, k), url, trending_table, ["window_start", "rank"])
+        with _kept(batch) as rows:
+            if rows.isEmpty():
+                return
+            results.upsert(rows, url, counts_table, ["window_start", "term"])
+            closed = rows.select("window_start", "window_end").distinct()
+            span = closed.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+            # Only the closed windows and the hour before them are read; the range
+            # predicate is evaluated by the database, not after a full table read.
+            stored = results.read_table(rows.sparkSession, url, counts_table).where(
+                (F.col("window_start") >= F.lit(span["lo"]) - F.expr("INTERVAL 1 HOUR"))
+                & (F.col("window_start") <= F.lit(span["hi"]))
+            )
+            growth = ranking.term_growth(stored).join(closed, ["window_start", "window_end"], "left_semi")
+            results.upsert(ranking.trending_terms(growth, k), url, trending_table, ["window_start", "rank"])
     return sink
