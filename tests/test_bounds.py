@@ -141,3 +141,25 @@ def test_multi_batch_replay_stays_within_bounds(spark, data_dir, judged):
     lower = Counter(key(r) for r in _lower_rows(judged))
     _check(got, lower, upper)
     assert dropped > 0 or sum(got.values()) < sum(upper.values())
+
+
+def test_audience_approx_on_a_stream(spark, data_dir):
+    from eventide.config import run_folder
+    from eventide.operators import metrics
+    from eventide.plans import streams as stream_jobs
+    from eventide.sources import results
+    from eventide.streaming import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    run = run_folder(spark, "test_audience_stream")
+    url = results.database_url_at(f"{run}/db")
+    stream = metrics.audience_approx(jobs.clean_stream(stream_jobs.log_stream(spark, folder)))
+    q = jobs.start_upsert(stream, url, "audience", ["dimension", "value"], f"{run}/ckpt", {"availableNow": True},
+                          "complete")
+    q.awaitTermination()
+    got = {(r.dimension, r.value): (r.events, r.users) for r in results.read_table(spark, url, "audience").collect()}
+    exact = {(r.dimension, r.value): (r.events, r.users) for r in batch.audience(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for k, (events, users) in exact.items():
+        assert got[k][0] == events
+        assert abs(got[k][1] - users) <= 0.05 * users and got[k][1] >= 1
