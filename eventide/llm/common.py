@@ -17,7 +17,7 @@ def unit_draw(*columns: Column | str) -> Column:
     return (top_bits.cast("double") + 0.5) * F.lit(2.0**-53)
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, spread: str, salts: int = 32) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str | list[str], spread: str, salts: int = 32) -> DataFrame:
     """Left join on ``key``, safe when one key holds much of ``left``.
 
     The rows of a key are dealt over ``salts`` tasks by the hash of column
@@ -26,7 +26,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, spread: str, salts:
     """
     many = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     dealt = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
-    return dealt.join(many, [key, "_salt"], "left").drop("_salt")
+    keys = [key] if isinstance(key, str) else key
+    return dealt.join(many, [*keys, "_salt"], "left").drop("_salt")
 
 
 def number_rows(rows: DataFrame, group: str, order: list[str], name: str, buckets: int = 2048) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing, sharding, simhash, toxicity, url_filters
+from eventide.llm import decontamination, mixing, repeated_lines, sharding, simhash, toxicity, url_filters
 from eventide.llm.common import read_table
 
 # Target shares of the text by source: the largest source is held down, all others fill the rest.
@@ -58,3 +58,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated so that the sources fill their target shares, in random order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without runs of lines copied from earlier ones."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents"))
