@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing, repeated_lines, sharding, simhash, toxicity, url_filters
+from eventide.llm import decontamination, mixing, repeated_lines, repeated_text, sharding, simhash, toxicity, url_filters
 from eventide.llm.common import read_table
 
 # Target shares of the text by source: the largest source is held down, all others fill the rest.
@@ -63,3 +63,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without runs of lines copied from earlier ones."""
     return repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because an earlier one has them, and the digest of the rest."""
+    cleaned = repeated_text.drop_repeated_text(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
