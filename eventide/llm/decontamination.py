@@ -53,6 +53,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, bytes]], recall: float, most_edits: float):
         self.most_edits, self.tables = most_edits, repetitions(recall)
         self.items = [(i, np.array([hash(w) for w in words(text)], np.int64)) for i, text in items]
+        self.bags = [set(x.tolist()) for _, x in self.items]
         draw = np.random.default_rng(7)
         self.steps = {w: np.sort(draw.permuted(np.tile(np.arange(2 * w), (self.tables, 1)), axis=1)[:, :SAMPLED]) for w in WINDOWS}
         self.keys: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
@@ -108,6 +109,8 @@ class ItemIndex:
                 if matched.get((d, i)) == 0:
                     continue
                 low, high = max(begin - slack, int(ends[d] - sizes[d])), min(begin + len(item) + slack, int(ends[d]))
+                if len(self.bags[i].difference(text[low:high].tolist())) > slack:
+                    continue  # each missing word costs an edit
                 distance = edit_distance_within(item, text[low:high])
                 if distance <= slack:
                     matched[d, i] = min(distance, matched.get((d, i), distance))
