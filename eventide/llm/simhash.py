@@ -152,6 +152,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with the columns of ``docs``."""
-    kept = near_duplicate_groups(docs).where("kept").select("row").distinct()
+    kept = near_duplicate_groups(docs).where("kept").select(F.col("row").alias("_row")).distinct()
     marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return marked.join(kept, F.col("_row") == F.col("row"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
