@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.config import MAX_CLOCK_SKEW
 from eventide.functions.text import bytes_to_text, text_to_bytes
@@ -46,7 +47,7 @@ REQUIRED_FIELDS = ["event_id", "ts", "user_id", "session_id", "event_type"]
 # Numbers at or above this bound are rejected as implausible.
 NUMBER_LIMIT = 1e12
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
 
 
 def decode(envelope: DataFrame) -> DataFrame:
@@ -71,6 +72,16 @@ def _string_infinity(field: str) -> Column:
     return F.col(field).isin(float("inf"), float("-inf")) & F.col("value_text").rlike(pattern)
 
 
+def whole_object(text: str, schema: StructType | str) -> Column:
+    """``text`` parsed as field ``e``, which is null unless all of the text is one JSON object.
+
+    Parsed on its own, text after the object would be ignored; as a member of an
+    enclosing object it is an error. ``schema`` has the fields ``e`` and ``corrupt_record``.
+    """
+    wrapped = F.concat(F.lit('{"e":'), F.col(text), F.lit("}"))
+    return F.explode(F.array(F.from_json(wrapped, schema, _JSON_OPTIONS)))
+
+
 def parse(decoded: DataFrame) -> DataFrame:
     """Applies the fixed event schema to ``value_text``.
 
@@ -82,24 +93,16 @@ def parse(decoded: DataFrame) -> DataFrame:
     keeps the optimizer from copying it into pushed-down filters, so each
     record is parsed once.
     """
-    parsed = decoded.select(
-        "*", F.explode(F.array(F.from_json("value_text", WIRE_SCHEMA, _JSON_OPTIONS))).alias("_e")
-    )
-    flat = parsed.select(*[c for c in decoded.columns], "_e.*", F.col("_e").isNull().alias("_null_struct"))
+    parsed = decoded.select("*", whole_object("value_text", WIRE_SCHEMA).alias("_e"))
+    flat = parsed.select(*decoded.columns, "_e.e.*", f"_e.{CORRUPT_COLUMN}", F.col("_e.e").isNull().alias("malformed"))
     inf_text = {f: _string_infinity(f) for f in ("engagement_ms", "price")}
     any_inf_text = F.when(inf_text["engagement_ms"] | inf_text["price"], True).otherwise(False)
     corrupt = F.col(CORRUPT_COLUMN).isNotNull()
-    # Only records the parser marked corrupt are parsed a second time, to tell
-    # a non-object from an object with a type error.
-    not_object = F.col("_null_struct") | (corrupt & F.json_object_keys("value_text").isNull())
-    out = flat.withColumn("malformed", not_object)
-    out = out.withColumn("type_error", ~F.col("malformed") & (corrupt | any_inf_text))
+    out = flat.withColumn("type_error", ~F.col("malformed") & (corrupt | any_inf_text))
     for f, is_inf in inf_text.items():
         out = out.withColumn(f, F.when(is_inf, F.lit(None).cast("double")).otherwise(F.col(f)))
-    out = out.withColumn(
-        CORRUPT_COLUMN, F.when(F.col("type_error"), F.col("value_text")).otherwise(F.col(CORRUPT_COLUMN))
-    )
-    return out.drop("_null_struct")
+    unread = F.col("type_error") | (F.col("malformed") & (F.col("value_text") != ""))
+    return out.withColumn(CORRUPT_COLUMN, F.when(unread, F.col("value_text")))
 
 
 def normalize(events: DataFrame) -> DataFrame:
@@ -110,8 +113,9 @@ def normalize(events: DataFrame) -> DataFrame:
     falls back to ``quantity`` when that begins with ``cat_``.
     """
     pt = F.col("page_type")
+    is_list = pt.rlike(r'(?s)^\s*\[\s*"([^"\\]|\\.)*"\s*(,.*)?\]\s*\z')  # its first element is a string
     return events.withColumns({
-        "page_type": F.when(pt.startswith('["'), F.get_json_object(pt, "$[0]")).otherwise(pt),
+        "page_type": F.when(is_list, F.get_json_object(pt, "$[0]")).otherwise(pt),
         "query": F.coalesce(F.col("query"), F.col("search_term")),
         "category_id": F.coalesce(
             F.col("category_id"),
@@ -150,7 +154,7 @@ def reasons_expr(max_skew: str = MAX_CLOCK_SKEW, ingest_col: str = "ingest_time"
         ("future_ts", c("event_time") > c(ingest_col) + F.expr(f"INTERVAL {max_skew}")),
         ("missing_product", et.isin("cart_add", "favorite_add") & c("product_id").isNull()),
         ("bad_page_type", (et == "page_view") & (c("page_type").isNull() | ~c("page_type").isin(*PAGE_TYPES))),
-        ("missing_query", (et == "search_query") & (c("query").isNull() | c("query").rlike("^ *$"))),
+        ("missing_query", (et == "search_query") & (c("query").isNull() | c("query").rlike(r"^ *\z"))),
         ("bad_number", numbers_bad),
     ]
     listed = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in checks]))
@@ -222,7 +226,7 @@ def of_type(events: DataFrame, event_type: str) -> DataFrame:
     return events.where(F.col("event_type") == event_type).select(*COMMON_FIELDS, *VARIANT_FIELDS[event_type])
 
 
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def filter_value(key: str = "min_price", dtype: str = "double") -> Column:

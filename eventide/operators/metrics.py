@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import search_term
 from eventide.functions.time import utc_day
 from eventide.operators.ingest import filter_value
-from eventide.operators.quantiles import exact_quantiles
+from eventide.operators.quantiles import exact_quantiles, join_groups
 from eventide.sources.tables import stage
 
 HOUR = "1 hour"
@@ -219,11 +219,9 @@ def lateness_by_client(events: DataFrame, late_after_s: float = 600.0) -> DataFr
         F.count_if(F.col("lag_us") > late_after_s * 1_000_000).alias("late_events"),
         (F.max("lag_us") / F.lit(1_000_000.0)).alias("max_lag_s"),
     )
-    medians = exact_quantiles(rows, keys, "lag_us", {"median_lag_s": 0.5}, scale=1_000_000.0, staged=True)
-    cond = out["app_version"].eqNullSafe(medians["app_version"]) & out["device_os"].eqNullSafe(medians["device_os"])
-    joined = out.join(F.broadcast(medians), cond, "left")
-    return joined.select(
-        out["app_version"], out["device_os"], "events", "late_events",
+    medians = exact_quantiles(rows, keys, "lag_us", {"median_lag_s": 0.5}, scale=1_000_000.0)
+    return join_groups(out, medians, keys).select(
+        *keys, "events", "late_events",
         (F.col("late_events") / F.col("events")).alias("late_share"),
         "median_lag_s", "max_lag_s",
     )

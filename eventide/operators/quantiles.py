@@ -1,149 +1,57 @@
-"""Exact quantiles of very large groups without holding a group in one task.
+"""Exact quantiles of groups of any size, without holding a group in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer. For values with fine resolution (times in microseconds)
-and a group holding a large share of all rows, that buffer does not fit.
-
-Here each wanted order statistic is found by narrowing an interval of the
-integer value range: every pass counts, for all groups at once, how many
-values fall in each of ``buckets`` equal sub-intervals (a distributed,
-partially aggregated count), and keeps the sub-interval that holds the wanted
-rank. With 4096 buckets a range of 2**48 units needs four passes. Only the
-per-group interval state (one row per group and rank) goes through the
-driver between passes.
-
-Groups of at most ``in_memory_rows`` values, whose buffer is known to fit,
-take Spark's ``percentile`` in one aggregation instead; only larger groups
-pay for the passes.
+Values are counted first, so equal values are one row. A rank is then found from
+running totals taken in two steps: over coarse ranges of values, and inside each range.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.sources.tables import stage
+# Distinct whole values in one range at most: a million microseconds is a second.
+RANGE_WIDTH = 1 << 20
 
 
-def _join_on(keys: list[str], left: DataFrame, right: DataFrame):
-    if not keys:
-        return F.lit(True)
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys``, where null equals null; the keys appear once."""
+    names = {k: f"_right_{k}" for k in keys}
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()])
+    return left.join(right.withColumnsRenamed(names), same, "left").drop(*names.values())
 
 
 def exact_quantiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    fractions: dict[str, float],
-    buckets: int = 4096,
-    scale: float = 1.0,
-    in_memory_rows: int = 1_000_000,
-    staged: bool = False,
+    df: DataFrame, keys: list[str], value: str, fractions: dict[str, float], scale: float = 1.0, width: int = RANGE_WIDTH
 ) -> DataFrame:
     """Per group of ``keys``, the exact quantile of integral column ``value`` for each fraction.
 
     Quantiles interpolate linearly between the values at 0-based positions
-    ``floor(p * (m - 1))`` and ``ceil(p * (m - 1))`` of the ``m`` sorted
-    non-null values, like Spark's ``percentile``. Results are divided by
-    ``scale`` and returned as DOUBLE columns named by ``fractions``' keys.
-    Groups with no values are absent. One row per group passes through the
-    driver, so use it for report-sized groupings (hours, versions, devices),
-    not for one group per user. The input is read several times; unless
-    ``staged`` says it already is a stored table, its two needed columns are
-    staged once first.
+    ``floor(p * (m - 1))`` and ``ceil(p * (m - 1))`` of the ``m`` sorted non-null
+    values, like Spark's ``percentile``. Results are divided by ``scale`` and returned as
+    DOUBLE columns named by ``fractions``' keys. Groups without values are absent.
     """
-    spark = df.sparkSession
-    base = df.select(*keys, F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
-    if not staged:
-        base = stage(base, "exact_quantiles")
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    ).collect()
-    # One target per group, fraction and neighbour rank.
-    state = []
-    for gid, row in enumerate(stats):
-        m = row["_m"]
-        if m <= in_memory_rows:
-            continue
-        for name, p in fractions.items():
-            pos = p * (m - 1)
-            for side, rank in (("floor", math.floor(pos)), ("ceil", math.ceil(pos))):
-                state.append({"gid": gid, "q": name, "side": side, "rank": rank,
-                              "lo": row["_lo"], "hi": row["_hi"] + 1, "below": 0})
-    groups = [{**{k: row[k] for k in keys}, "gid": gid} for gid, row in enumerate(stats)]
-    if not groups:
-        return spark.createDataFrame([], _result_schema(df, keys, fractions))
-    group_df = F.broadcast(spark.createDataFrame(groups, _group_schema(df, keys)))
-    tagged = base.join(group_df, _join_on(keys, base, group_df)).select(
-        "gid", "_v"
-    ) if keys else base.select(F.lit(0).alias("gid"), "_v")
-    small = [gid for gid, row in enumerate(stats) if row["_m"] <= in_memory_rows]
-    in_memory: dict[int, dict[str, float]] = {}
-    if small:
-        small_df = F.broadcast(spark.createDataFrame([(g,) for g in small], "gid INT"))
-        exact = tagged.join(small_df, "gid").groupBy("gid").agg(
-            *[F.percentile(F.col("_v") / F.lit(scale), p).alias(n) for n, p in fractions.items()]
-        )
-        in_memory = {r["gid"]: {n: r[n] for n in fractions} for r in exact.collect()}
-    while any(t["hi"] - t["lo"] > 1 for t in state):
-        active = [dict(t, tid=i) for i, t in enumerate(state) if t["hi"] - t["lo"] > 1]
-        for t in active:
-            t["width"] = -(-(t["hi"] - t["lo"]) // buckets)
-        tdf = F.broadcast(spark.createDataFrame(
-            [(t["tid"], t["gid"], t["lo"], t["hi"], t["width"]) for t in active],
-            "tid INT, gid INT, lo BIGINT, hi BIGINT, width BIGINT",
-        ))
-        inside = tagged.join(tdf, "gid").where((F.col("_v") >= F.col("lo")) & (F.col("_v") < F.col("hi")))
-        counts = inside.groupBy("tid", F.expr("(_v - lo) div width").alias("b")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        running = Window.partitionBy("tid").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-        cum = counts.withColumn("cum", F.sum("n").over(running))
-        wanted = {t["tid"]: t["rank"] - t["below"] for t in active}
-        want_df = F.broadcast(spark.createDataFrame(list(wanted.items()), "tid INT, want BIGINT"))
-        hit = cum.join(want_df, "tid").where(F.col("cum") > F.col("want")).groupBy("tid").agg(
-            F.min_by(F.struct("b", "n", "cum"), "b").alias("h")
-        ).collect()
-        for row in hit:
-            t = state[row["tid"]]
-            width = -(-(t["hi"] - t["lo"]) // buckets)
-            b, n, c = row["h"]["b"], row["h"]["n"], row["h"]["cum"]
-            new_lo = t["lo"] + b * width
-            t["below"] += c - n
-            t["hi"] = min(new_lo + width, t["hi"])
-            t["lo"] = new_lo
-    found: dict[tuple[int, str], dict[str, float]] = {}
-    for t in state:
-        found.setdefault((t["gid"], t["q"]), {})[t["side"]] = t["lo"] / scale
-    rows = []
-    for gid, row in enumerate(stats):
-        out = {k: row[k] for k in keys}
-        m = row["_m"]
-        if gid in in_memory:
-            out.update(in_memory[gid])
-            rows.append(out)
-            continue
-        for name, p in fractions.items():
-            pos = p * (m - 1)
-            lo_v, hi_v = found[(gid, name)]["floor"], found[(gid, name)]["ceil"]
-            out[name] = lo_v + (pos - math.floor(pos)) * (hi_v - lo_v)
-        rows.append(out)
-    return spark.createDataFrame(rows, _result_schema(df, keys, fractions))
-
-
-def _group_schema(df: DataFrame, keys: list[str]):
-    from pyspark.sql import types as T
-
-    fields = [df.schema[k] for k in keys] + [T.StructField("gid", T.IntegerType())]
-    return T.StructType(fields)
-
-
-def _result_schema(df: DataFrame, keys: list[str], fractions: dict[str, float]):
-    from pyspark.sql import types as T
-
-    fields = [df.schema[k] for k in keys] + [T.StructField(n, T.DoubleType()) for n in fractions]
-    return T.StructType(fields)
+    v = F.col(value).cast("long")
+    counts = df.select(*keys, v.alias("_v")).where("_v is not null").groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_range", F.floor(F.col("_v") / width))
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumns({"_start": F.coalesce(F.sum("_size").over(earlier), F.lit(0)), "_m": F.sum("_size").over(group)})
+    ranked = join_groups(counts, ranges, [*keys, "_range"])
+    upto = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("_end", F.col("_start") + F.sum("_n").over(upto))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_v"))) / F.lit(scale)
+
+    found = []
+    for name, p in fractions.items():
+        place = F.lit(p) * (F.col("_m") - 1)
+        found += [value_at(F.floor(place)).alias(f"_low_{name}"), value_at(F.ceil(place)).alias(f"_high_{name}")]
+    rows = ranked.groupBy(*keys).agg(F.first("_m").alias("_m"), *found)
+    part = lambda p: F.lit(p) * (F.col("_m") - 1) - F.floor(F.lit(p) * (F.col("_m") - 1))
+    return rows.select(
+        *keys, *[(F.col(f"_low_{n}") + part(p) * (F.col(f"_high_{n}") - F.col(f"_low_{n}"))).alias(n) for n, p in fractions.items()]
+    )

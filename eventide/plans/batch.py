@@ -30,7 +30,7 @@ from eventide.sources.tables import (
 REPLAY_AS_OF = datetime(2024, 3, 8, tzinfo=timezone.utc)
 REPLAY_RETENTION = "7 days"
 
-_NARROW = "ts STRING, event_type STRING, corrupt_record STRING"
+_NARROW = "e STRUCT<ts: STRING, event_type: STRING>, corrupt_record STRING"
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,10 +63,8 @@ def raw_timed(envelope: DataFrame) -> DataFrame:
     whether the value is a JSON object; the narrow schema lets the parser skip
     everything else.
     """
-    parsed = ingest.decode(envelope).select(
-        "*", F.explode(F.array(F.from_json("value_text", _NARROW, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))).alias("e")
-    )
-    is_object = F.col("e").isNotNull() & F.col(f"e.{CORRUPT_COLUMN}").isNull()
+    parsed = ingest.decode(envelope).select("*", ingest.whole_object("value_text", _NARROW).alias("parsed")).select("*", "parsed.e")
+    is_object = F.col("e").isNotNull()
     return parsed.select(
         "topic", "partition", "offset", "ingest_time", "value",
         F.when(is_object, F.col("e.event_type")).alias("event_type"),

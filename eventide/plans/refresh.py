@@ -17,7 +17,7 @@ from eventide.sources.tables import read_event_archive, read_raw_events
 def product_activity_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Upserts hourly product activity into its keyed table and returns the table."""
     run = run_folder(spark, "product_activity_upsert")
-    url = results.database_url_at(f"{run}/results_db")
+    url = f"{run}/results"
     results.upsert(batch.product_activity(spark, tables), url, "product_activity",
                    ["window_start", "event_type", "product_id"])
     return results.read_table(spark, url, "product_activity")
@@ -27,7 +27,7 @@ def backfill_event_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Replays seven days of archive and live records, counts clean events per hour and type,
     upserts the counts and returns the table. Running it twice changes nothing."""
     run = run_folder(spark, "backfill_event_counts")
-    url = results.database_url_at(f"{run}/results_db")
+    url = f"{run}/results"
     replayed = archive.replay(
         read_event_archive(spark, tables), read_raw_events(spark, tables),
         batch.REPLAY_AS_OF, batch.REPLAY_RETENTION,
@@ -86,5 +86,5 @@ def refresh_dashboards(
 def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """One scheduled refresh of every dashboard table from the raw log in ``tables``."""
     run = run_folder(spark, "dashboard_refresh")
-    url = results.database_url_at(f"{run}/results_db")
+    url = f"{run}/results"
     return refresh_dashboards(spark, read_raw_events(spark, tables), url, f"{run}/work")

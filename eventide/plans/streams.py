@@ -24,10 +24,11 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def log_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The raw log as a stream, from the Parquet copy in ``tables``."""
-    return read_log_files(
-        spark, tables, glob="raw_events.parquet", min_partitions=spark.sparkContext.defaultParallelism
-    )
+    """The raw log as a stream, from the Parquet copy in ``tables``: one file or a folder of files.
+
+    The pattern matches just that name. A stream takes no plain file path, but it takes a pattern.
+    """
+    return read_log_files(spark, f"{tables.rstrip('/')}/raw_events.parque[t]")
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -41,7 +42,7 @@ def _to_table(
     spark: SparkSession, job: str, stream: DataFrame, keys: list[str], mode: str = "update"
 ) -> DataFrame:
     run = run_folder(spark, job)
-    url = results.database_url_at(f"{run}/results_db")
+    url = f"{run}/results"
     _finish(jobs.start_upsert(stream, url, "result", keys, f"{run}/checkpoint", AVAILABLE_NOW, mode))
     return _read_or_empty(spark, url, "result", stream.schema)
 
@@ -49,7 +50,7 @@ def _to_table(
 def event_type_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The original job in update mode; the result table holds the last count per key."""
     run = run_folder(spark, "event_type_counts_stream")
-    url = results.database_url_at(f"{run}/results_db")
+    url = f"{run}/results"
     sink = jobs.upsert_batches(url, "result", ["window_start", "event_type"])
     _finish(jobs.start_event_type_counts(log_stream(spark, tables), f"{run}/checkpoint", "update", AVAILABLE_NOW, sink))
     return _read_or_empty(spark, url, "result", RESULT_SCHEMAS["event_type_counts"])
@@ -120,7 +121,7 @@ def ingest_health_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_cart_products_stream(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "top_cart_products_stream")
-    url = results.database_url_at(f"{run}/results_db")
+    url = f"{run}/results"
     activity = metrics.product_activity(jobs.clean_stream(log_stream(spark, tables)))
     writer = (
         activity.writeStream.outputMode("append").option("checkpointLocation", f"{run}/checkpoint")
@@ -132,7 +133,7 @@ def top_cart_products_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def trending_terms_stream(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "trending_terms_stream")
-    url = results.database_url_at(f"{run}/results_db")
+    url = f"{run}/results"
     counts = metrics.search_counts(jobs.clean_stream(log_stream(spark, tables)))
     writer = (
         counts.writeStream.outputMode("append").option("checkpointLocation", f"{run}/checkpoint")

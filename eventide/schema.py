@@ -72,9 +72,11 @@ EVENT_FIELDS = [
 EVENT_FIELD_NAMES = [n for n, _ in EVENT_FIELDS]
 NUMERIC_FIELDS = ["engagement_ms", "price", "results_count"]
 
-WIRE_SCHEMA = T.StructType(
-    [T.StructField(n, t) for n, t in EVENT_FIELDS] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+# A record as it is parsed: the event as member ``e`` of an enclosing object.
+WIRE_SCHEMA = T.StructType([
+    T.StructField("e", T.StructType([T.StructField(n, t) for n, t in EVENT_FIELDS])),
+    T.StructField(CORRUPT_COLUMN, T.StringType()),
+])
 
 # The four documented event types and page types.
 EVENT_TYPES = ["page_view", "search_query", "cart_add", "favorite_add"]

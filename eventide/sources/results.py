@@ -1,6 +1,11 @@
-"""Keyed result tables behind the dashboards.
+"""Keyed result tables behind the dashboards, in a folder or in a database.
 
-``upsert`` keeps one row per key in a JDBC table: each batch is written to a
+``upsert`` keeps one row per key. Below a folder on shared storage, each batch adds its
+rows as a new version and readers take the newest row of each key; nothing is
+rewritten, so a batch costs what it holds. To compact a table, write what
+``read_table`` returns to a new folder.
+
+Where ``url`` is a JDBC URL the table lives in that database: each batch is written to a
 staging table with Spark's JDBC writer (in parallel, from the executors), then
 one ``MERGE`` statement folds it into the target. A delivered row overwrites
 the stored one and is never added to it, so replaying a batch changes nothing.
@@ -10,6 +15,7 @@ Derby database that ships with Spark serves single-process runs and tests.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +27,10 @@ from eventide.config import checkpoint_root
 # each merge is an index lookup per staged row whatever the key's types and nulls.
 KEY_COLUMN = "row_key"
 
+# In a folder: the whole row beside its keys, and the time of the batch that wrote them.
+_ROW = "row"
+_VERSION = "version"
+
 # The digest is hex text of fixed width; stored as VARCHAR so it can be indexed.
 _KEY_TYPE = "VARCHAR(64)"
 
@@ -63,7 +73,14 @@ def _execute(spark: SparkSession, url: str, properties: dict[str, str] | None, s
         conn.close()
 
 
+def _in_database(url: str) -> bool:
+    return url.startswith("jdbc:")
+
+
 def table_exists(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> bool:
+    if not _in_database(url):
+        path = _jvm(spark).org.apache.hadoop.fs.Path(f"{url}/{table}")
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
     conn = _connect(spark, url, properties)
     try:
         meta = conn.getMetaData()
@@ -108,12 +125,16 @@ def upsert(
     keys: list[str],
     properties: dict[str, str] | None = None,
 ) -> None:
-    """Upserts ``df`` into the keyed table ``table``: one staging write, one ``MERGE``.
+    """Upserts ``df`` into the keyed table ``table`` below the folder, or in the database, ``url``.
 
     ``df`` must hold at most one row per key (an aggregate's output does).
     The staging table is private to this call, so concurrent queries and
     replays of the same batch do not interfere.
     """
+    if not _in_database(url):
+        row = F.struct(*df.columns)
+        df.select(*keys, row.alias(_ROW)).write.parquet(f"{url}/{table}/{_VERSION}={time.time_ns()}")
+        return
     spark = df.sparkSession
     staging = f"stg_{uuid.uuid4().hex[:16]}"
     opts = dict(properties or {})
@@ -127,12 +148,17 @@ def upsert(
     statements = []
     if not table_exists(spark, url, table, properties):
         statements.append(f"CREATE TABLE {table} AS SELECT * FROM {staging} WITH NO DATA")
-        statements.append(f"CREATE INDEX {table}_key ON {table} ({_q(KEY_COLUMN)})")
+        statements.append(f"CREATE UNIQUE INDEX {table}_key ON {table} ({_q(KEY_COLUMN)})")
     statements.append(merge_statement(table, staging, staged.columns, keys))
     statements.append(f"DROP TABLE {staging}")
     _execute(spark, url, properties, statements)
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """A result table as a DataFrame, without its key digest."""
+    """A result table as a DataFrame: the newest row of each key."""
+    if not _in_database(url):
+        stored = spark.read.parquet(f"{url}/{table}")
+        keys = [c for c in stored.columns if c not in (_ROW, _VERSION)]
+        newest = stored.groupBy(*keys).agg(F.max_by(_ROW, _VERSION).alias(_ROW))
+        return newest.select(f"{_ROW}.*")
     return spark.read.jdbc(url, table, properties=dict(properties or {})).drop(KEY_COLUMN)

@@ -1,4 +1,4 @@
-"""Exact quantiles by interval narrowing against Spark's in-memory ``percentile``."""
+"""Exact quantiles by running totals against Spark's in-memory ``percentile``."""
 
 import random
 
@@ -14,7 +14,7 @@ def test_matches_percentile_on_random_groups(spark):
     rows = [(rng.choice(["a", "b", None]), rng.randint(-10**12, 10**12)) for _ in range(3000)]
     rows += [("one", 5), ("same", 3), ("same", 3)]
     df = spark.createDataFrame(rows, "k STRING, v BIGINT")
-    got = {r.k: (r.p50, r.p95) for r in exact_quantiles(df, ["k"], "v", {"p50": 0.5, "p95": 0.95}, buckets=64, in_memory_rows=0).collect()}
+    got = {r.k: (r.p50, r.p95) for r in exact_quantiles(df, ["k"], "v", {"p50": 0.5, "p95": 0.95}, width=10**9).collect()}
     want = {r.k: (r.p50, r.p95) for r in df.groupBy("k").agg(
         F.percentile("v", 0.5).alias("p50"), F.percentile("v", 0.95).alias("p95")).collect()}
     assert got.keys() == want.keys()
@@ -34,13 +34,8 @@ def test_lateness_median_matches_percentile(spark, data_dir):
         assert got[k] == pytest.approx(want[k], rel=1e-12, abs=1e-9)
 
 
-def test_in_memory_and_narrowing_agree(spark):
-    rng = random.Random(11)
-    rows = [(rng.choice(["a", "b"]), rng.randint(0, 10**9)) for _ in range(2000)]
-    df = spark.createDataFrame(rows, "k STRING, v BIGINT")
-    fr = {"p50": 0.5, "p95": 0.95}
-    a = {r.k: (r.p50, r.p95) for r in exact_quantiles(df, ["k"], "v", fr, in_memory_rows=0).collect()}
-    b = {r.k: (r.p50, r.p95) for r in exact_quantiles(df, ["k"], "v", fr).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k] == pytest.approx(b[k], rel=1e-12)
+def test_hand_computed_quantiles_of_crowded_and_narrow_ranges(spark):
+    df = spark.createDataFrame([("a", v) for v in [-5, 0, 0, 0, 7, 8, 30, 31]] + [("b", 4), ("c", None)], "k STRING, v BIGINT")
+    for width in (1, 8, 1 << 20):
+        got = {r.k: (r.p50, r.p95) for r in exact_quantiles(df, ["k"], "v", {"p50": 0.5, "p95": 0.95}, width=width).collect()}
+        assert got == {"a": (pytest.approx(3.5), pytest.approx(30.65)), "b": (4.0, 4.0)}
