@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
 
     refresh = sub.add_parser("refresh", help="refresh every dashboard result table")
     refresh.add_argument("tables")
-    refresh.add_argument("--url", help="JDBC URL of the result database (default: embedded, for one process)")
+    refresh.add_argument("--url", help="JDBC URL of a database, or a shared folder (default: a new one below the checkpoint folder)")
 
     counts = sub.add_parser("stream-counts", help="the streaming count per minute and event type")
     counts.add_argument("--brokers", required=True)
@@ -61,11 +61,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         from eventide.config import run_folder
         from eventide.plans import refresh as plans_refresh
-        from eventide.sources import results
         from eventide.sources.tables import read_raw_events
 
         work = run_folder(spark, "dashboard_refresh")
-        url = args.url or results.database_url_at(f"{work}/results_db")
+        url = args.url or f"{work}/results"
         plans_refresh.refresh_dashboards(spark, read_raw_events(spark, args.tables), url, work).show(truncate=False)
     elif args.command == "stream-counts":
         from eventide.sources.log import read_log
