@@ -33,7 +33,7 @@ _LAST = np.iinfo(np.int64).max
 _BYTES = np.random.default_rng(50).integers(0, 2**64, 256, np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFF)
-_ANCHOR = np.dtype([("name", "<u8"), ("doc", "<u4")])
+_ANCHOR = np.dtype([("name", "<u8"), ("gram", "<u4"), ("doc", "<u4")])
 _HOME = np.dtype([("doc", "<i8"), ("part", "<i4")])
 _COPY = np.dtype([("doc", "<i8"), ("name", "<u8")])
 _PARTLY = np.dtype([("doc", "<i8"), ("name", "<u8"), ("windows", "<u8")])
@@ -96,11 +96,10 @@ def anchors(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray,
         yield buffer, np.array([p[0] for p in places])[piece], grams[at[fresh]], first, last, shift
 
 
-def _names(buffer: bytes, grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Half of the gram's hash and half of a hash of the bytes that the anchor's windows span."""
+def _names(buffer: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of the bytes that each anchor's windows span."""
     hashed = xxhash.xxh3_64_intdigest
-    spans = [hashed(buffer[a:b]) for a, b in zip(first.tolist(), (last + WINDOW).tolist(), strict=True)]
-    return (grams & np.uint64(0xFFFFFFFF00000000)) | (np.array(spans, np.uint64) >> np.uint64(32))
+    return np.array([hashed(buffer[a:b]) for a, b in zip(first.tolist(), (last + WINDOW).tolist(), strict=True)], np.uint64)
 
 
 def _packed(keys: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -134,7 +133,7 @@ def _listed(buckets: int):
             held, home = [], []
             for buffer, doc, grams, first, last, _ in anchors(_texts(batch.column(1))):
                 rows = np.empty(len(doc), _ANCHOR)
-                rows["name"], rows["doc"] = _names(buffer, grams, first, last), doc
+                rows["name"], rows["gram"], rows["doc"] = _names(buffer, first, last), grams >> np.uint64(32), doc
                 held.append(rows)
                 home.append((grams % np.uint64(buckets)).astype(np.int32))
             if held:
@@ -152,11 +151,10 @@ def _met(bucket: pa.Table) -> pa.Table:
     rows = [np.frombuffer(x, _ANCHOR) for x in bucket["anchors"].to_pylist()]
     homes = np.concatenate([np.frombuffer(x, _HOME)[r["doc"]] for x, r in zip(bucket["docs"].to_pylist(), rows, strict=True)])
     doc, part = homes["doc"], homes["part"]
-    name = np.concatenate([r["name"] for r in rows])
-    order = np.lexsort((doc, name))
-    name, doc, part = name[order], doc[order], part[order]
+    name, gram = (np.concatenate([r[c] for r in rows]) for c in ("name", "gram"))
+    order = np.lexsort((doc, name, gram))
+    name, gram, doc, part = name[order], gram[order], doc[order], part[order]
     new_name = np.concatenate(([True], name[1:] != name[:-1]))
-    gram = name >> np.uint64(32)
     new_gram = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
     copied = doc > doc[new_name][np.cumsum(new_name) - 1]
     sizes = np.diff(np.append(new_gram, len(doc)))
@@ -186,7 +184,7 @@ def _told(buckets: int):
         own = np.flatnonzero(np.isin(ids, wanted["doc"]))
         keys, out = np.unique(_key(wanted["doc"].copy(), wanted["name"])), {"bucket": [], "part": [], "doc": [], "name": [], "span": []}
         for buffer, doc, grams, first, last, _ in anchors(_texts(texts["text"].take(pa.array(own)))) if len(own) else ():
-            names, docs = _names(buffer, grams, first, last), ids[own[doc]]
+            names, docs = _names(buffer, first, last), ids[own[doc]]
             hit = np.flatnonzero(np.isin(_key(docs, names), keys))
             out["bucket"] += (grams[hit] % np.uint64(buckets)).tolist()
             out["part"] += [texts["part"][0].as_py()] * len(hit)
@@ -224,7 +222,7 @@ def _cleaned(texts: pa.Table, found: pa.Table) -> pa.Table:
     touched = np.flatnonzero(np.isin(ids, np.concatenate((copied["doc"], partly["doc"]))))
     starts: dict[int, list[np.ndarray]] = {}
     for buffer, doc, grams, first, last, shift in anchors([data[i] for i in touched.tolist()]):
-        names = _key(ids[touched[doc]], _names(buffer, grams, first, last))
+        names = _key(ids[touched[doc]], _names(buffer, first, last))
         at = np.minimum(np.searchsorted(keys, names), len(keys) - 1)
         hit = np.flatnonzero(keys[at] == names)
         offsets = np.arange(WINDOW - GRAM + 1)
