@@ -6,6 +6,7 @@ Examples (with ``spark-submit`` or plain ``python -m eventide``)::
     python -m eventide clean /data/shop /data/clean/events /data/clean/dead_letters
     python -m eventide refresh /data/shop --url jdbc:postgresql://db/shop
     python -m eventide stream-counts --brokers broker:9092 --checkpoint hdfs:///shared/counts
+    python -m eventide live-metrics --brokers broker:9092 --results hdfs:///shared/live --dead-letters hdfs:///shared/rejected --checkpoint hdfs:///shared/live-state
 
 Set ``spark.checkpoint.dir`` (``--conf`` or ``spark-defaults.conf``) to a folder
 every node can reach.
@@ -14,6 +15,7 @@ every node can reach.
 from __future__ import annotations
 
 import argparse
+import os
 
 from eventide.config import RAW_TOPIC, builder
 
@@ -43,6 +45,15 @@ def main(argv: list[str] | None = None) -> None:
     counts.add_argument("--starting-offsets", default="latest")
     counts.add_argument("--fail-on-data-loss", action="store_true")
 
+    live = sub.add_parser("live-metrics", help="keep product, search and page metrics current until stopped")
+    live.add_argument("--brokers", required=True)
+    live.add_argument("--topic", default=RAW_TOPIC)
+    live.add_argument("--starting-offsets", default="latest", help="latest, earliest or JSON per partition")
+    live.add_argument("--results", required=True, help="a shared folder, or the JDBC URL of a database")
+    live.add_argument("--user", help="user of the database; its password is read from the variable RESULTS_PASSWORD")
+    live.add_argument("--dead-letters", required=True)
+    live.add_argument("--checkpoint", required=True)
+
     args = parser.parse_args(argv)
     spark = builder(f"eventide-{args.command}").getOrCreate()
 
@@ -72,6 +83,14 @@ def main(argv: list[str] | None = None) -> None:
 
         log = read_log(spark, args.brokers, args.topic, args.starting_offsets, args.fail_on_data_loss)
         jobs.start_event_type_counts(log, args.checkpoint).awaitTermination()
+    elif args.command == "live-metrics":
+        from eventide.sources.log import read_log
+        from eventide.streaming import jobs
+
+        log = read_log(spark, args.brokers, args.topic, args.starting_offsets)
+        login = {"user": args.user, "password": os.environ["RESULTS_PASSWORD"]} if args.user else None
+        jobs.start_live_metrics(log, args.results, args.dead_letters, args.checkpoint, properties=login)
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -44,6 +44,7 @@ REASONS = [
     "bad_number",
 ]
 REQUIRED_FIELDS = ["event_id", "ts", "user_id", "session_id", "event_type"]
+LETTER_COLUMNS = ["topic", "partition", "offset", "ingest_time", "key", "value", "reasons"]
 # Numbers at or above this bound are rejected as implausible.
 NUMBER_LIMIT = 1e12
 
@@ -208,7 +209,18 @@ def clean(envelope: DataFrame, max_skew: str = MAX_CLOCK_SKEW, columns: list[str
 def dead_letters(prepared: DataFrame) -> DataFrame:
     """Rejected records with their original bytes, log position and reasons."""
     _, rejected = split_valid(prepared)
-    return rejected.select("topic", "partition", "offset", "ingest_time", "key", "value", "reasons")
+    return rejected.select(*LETTER_COLUMNS)
+
+
+def sides(prepared: DataFrame) -> DataFrame:
+    """Each record as either an ``event`` (its clean columns) or a ``letter`` (its dead-letter columns); the other is null.
+
+    To write both sides from one parse: events carry no original bytes, letters no parsed fields.
+    """
+    valid = F.size("reasons") == 0
+    return prepared.select(
+        F.when(valid, F.struct(*CLEAN_COLUMNS)).alias("event"), F.when(~valid, F.struct(*LETTER_COLUMNS)).alias("letter")
+    )
 
 
 # Fields shared by every event variant.

@@ -16,6 +16,7 @@ from eventide.config import WATERMARK_DELAY
 from eventide.functions.time import utc_day
 from eventide.operators.ingest import LOG_ORDER
 from eventide.operators.metrics import HOUR, seconds_between, windowed
+from eventide.sources.tables import stage
 
 
 def _bucket(length_s: int) -> F.Column:
@@ -42,8 +43,12 @@ def with_watermark_before(valid: DataFrame, delay: str = WATERMARK_DELAY, bucket
 
 
 def late_events(valid: DataFrame, delay: str = WATERMARK_DELAY, window: str = "1 minute") -> DataFrame:
-    """Valid records whose ``window`` ends at or before the watermark left by earlier records."""
-    marked = with_watermark_before(valid, delay)
+    """Valid records whose ``window`` ends at or before the watermark left by earlier records.
+
+    The columns it needs are staged once: the watermark is worked out from two readings of them.
+    """
+    narrow = stage(valid.select("partition", "offset", "event_id", "event_time", "ingest_time"), "late_events")
+    marked = with_watermark_before(narrow, delay)
     window_end = F.window("event_time", window).end
     late = marked.where(window_end <= F.col("watermark"))
     return late.select(
@@ -76,24 +81,21 @@ def dedup_report(valid: DataFrame) -> DataFrame:
 def duplicate_report(valid: DataFrame) -> DataFrame:
     """Per UTC day of ingest: valid records, first copies, repeats and byte-identical repeats.
 
-    Each record is compared with the first copy of its ``event_id``; the
-    first copies (one row per id) are joined back on the id, a join that
-    adaptive execution splits when one id is very hot.
+    Records are counted per ``event_id``, digest of the value and day; the first copy of each id
+    then meets the counts of its own bytes, so an id that many different events share
+    is never one group of a join.
     """
-    first = valid.groupBy("event_id").agg(
-        F.min_by(F.struct(*LOG_ORDER, "value"), F.struct(*LOG_ORDER)).alias("f")
-    )
-    rows = valid.select("event_id", *LOG_ORDER, "value").join(first, "event_id")
-    is_first = (
-        (F.col("ingest_time") == F.col("f.ingest_time"))
-        & (F.col("partition") == F.col("f.partition"))
-        & (F.col("offset") == F.col("f.offset"))
-    )
-    identical = ~is_first & F.coalesce(F.col("value") == F.col("f.value"), F.lit(False))
-    out = rows.groupBy(utc_day("ingest_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("valid_records"),
-        F.count_if(is_first).alias("first_copies"),
-        F.count_if(identical).alias("identical_repeats"),
+    copies = stage(valid.groupBy("event_id", F.sha2("value", 256).alias("digest"), utc_day("ingest_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*LOG_ORDER)).alias("at")
+    ), "duplicate_report")
+    first = copies.groupBy("event_id").agg(F.min(F.struct("at", "digest", "day")).alias("first"))
+    first = first.select("event_id", "first.digest", F.col("first.day").alias("first_day"))
+    same_bytes = F.col("first_day").isNotNull()
+    firsts = F.count_if(F.col("first_day") == F.col("day"))
+    out = copies.join(first, ["event_id", "digest"], "left").groupBy("day").agg(
+        F.sum("n").alias("valid_records"),
+        firsts.alias("first_copies"),
+        (F.coalesce(F.sum(F.when(same_bytes, F.col("n"))), F.lit(0)) - firsts).alias("identical_repeats"),
     )
     return out.select(
         "day", "valid_records", "first_copies",

@@ -101,6 +101,25 @@ def search_outcomes(events: DataFrame, window: str = HOUR) -> DataFrame:
     })
 
 
+def item_activity(events: DataFrame, window: str = HOUR) -> DataFrame:
+    """Per window, event type and item: events and the total of what they measure; both.
+
+    Carts and favorites are counted per product and measure the price, searches per term and
+    measure the results, views per page type and measure the engagement. ``measured`` counts known values.
+    """
+    kind = F.col("event_type")
+    item = F.when(kind.isin(*PRODUCT_TYPES), F.col("product_id")).when(kind == "search_query", search_term("query"))
+    measure = F.when(kind.isin(*PRODUCT_TYPES), F.col("price")).when(kind == "search_query", F.col("results_count").cast("double"))
+    rows = events.select(
+        "event_time", "event_type", item.otherwise(F.col("page_type")).alias("item"), measure.otherwise(F.col("engagement_ms")).alias("measure")
+    )
+    return windowed(rows, "event_time", window, ["event_type", "item"], {
+        "n": F.count(F.lit(1)),
+        "measured": F.count("measure"),
+        "total": F.coalesce(F.sum("measure"), F.lit(0.0)),
+    })
+
+
 def quality_report(prepared: DataFrame, window: str = HOUR) -> DataFrame:
     """Records per ingest-time window and first broken rule (``ok`` if none); both.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
+from eventide.sources.tables import stage
 
 
 def top_k(df: DataFrame, partition: list[str], order: list[Column], k: int = 10, rank_col: str = "rank") -> DataFrame:
@@ -86,9 +87,10 @@ def busiest_keys(decoded: DataFrame, k: int = 10) -> DataFrame:
     ranking window only ever sees per-key counts.
     """
     day = utc_day("ingest_time").alias("day")
-    per_key = decoded.groupBy(day, "key_text").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("partition").alias("partitions")
-    )
+    counts = decoded.groupBy(day, "key_text", "partition").agg(F.count(F.lit(1)).alias("n"))
+    per_key = stage(counts.groupBy("day", "key_text").agg(
+        F.sum("n").alias("records"), F.count("partition").alias("partitions")
+    ), "busiest_keys")
     totals = per_key.groupBy("day").agg(F.sum("records").alias("day_records"))
     ranked = top_k(per_key, ["day"], [F.desc("records"), F.asc_nulls_last("key_text")], k)
     out = ranked.join(totals, "day")

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.config import CLEAN_TOPIC
 from eventide.functions.time import parse_event_time, utc_day
-from eventide.operators import ingest, log_order, metrics, ranking, sessions
+from eventide.operators import ingest, journeys, log_order, metrics, ranking, sessions, users
 from eventide.schema import CORRUPT_COLUMN, ENVELOPE_COLUMNS
 from eventide.sources import archive, offsets
 from eventide.sources.tables import (
@@ -24,6 +23,7 @@ from eventide.sources.tables import (
     read_dead_letters,
     read_event_archive,
     read_raw_events,
+    stage,
 )
 
 # The replay window of the backfill: seven days of retention ending at this instant.
@@ -254,6 +254,33 @@ def zero_result_terms(spark: SparkSession, tables: str) -> DataFrame:
     return ranking.zero_result_terms(metrics.with_term(clean_events(spark, tables, _TIME_TYPE + ["query", "results_count"])), 10)
 
 
+def search_to_cart(spark: SparkSession, tables: str) -> DataFrame:
+    return journeys.search_to_cart(clean_events(spark, tables, _SESSION + ["query", "price"]))
+
+
+def related_products(spark: SparkSession, tables: str) -> DataFrame:
+    return journeys.related_products(clean_events(spark, tables, ["user_id", "session_id", "event_type", "product_id"]))
+
+
+# --- users, over the archive and the live log as one ----------------------------------------------
+
+def whole_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Archived and live records."""
+    return read_event_archive(spark, tables).select(*ENVELOPE_COLUMNS).unionByName(_raw(spark, tables))
+
+
+def user_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return users.user_profile(ingest.clean(whole_log(spark, tables), columns=users.PROFILE_COLUMNS))
+
+
+def user_segments(spark: SparkSession, tables: str) -> DataFrame:
+    return users.user_segments(user_profile(spark, tables))
+
+
+def retention_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    return users.retention_cohorts(ingest.clean(whole_log(spark, tables), columns=["user_id", "event_time"]))
+
+
 # --- data quality over raw records --------------------------------------------------------------
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -265,18 +292,12 @@ def ingest_health(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reject_rate_by_app_version(spark: SparkSession, tables: str) -> DataFrame:
-    rows = prepared(spark, tables).withColumn("first_reason", F.try_element_at("reasons", F.lit(1)))
-    per_reason = rows.where(F.col("first_reason").isNotNull()).groupBy("app_version", "first_reason").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    top = per_reason.groupBy("app_version").agg(
-        F.min_by("first_reason", F.struct(-F.col("n"), F.col("first_reason"))).alias("top_reason")
-    )
-    totals = rows.groupBy("app_version").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("first_reason").isNotNull()).alias("rejected")
-    )
-    out = totals.join(top, totals["app_version"].eqNullSafe(top["app_version"]), "left").select(
-        totals["app_version"], "messages", "rejected", "top_reason"
+    rows = prepared(spark, tables).select("app_version", F.try_element_at("reasons", F.lit(1)).alias("reason"))
+    rejected = F.col("reason").isNotNull()
+    out = rows.groupBy("app_version", "reason").agg(F.count(F.lit(1)).alias("n")).groupBy("app_version").agg(
+        F.sum("n").alias("messages"),
+        F.coalesce(F.sum(F.when(rejected, F.col("n"))), F.lit(0)).alias("rejected"),
+        F.min(F.when(rejected, F.struct(-F.col("n"), "reason")))["reason"].alias("top_reason"),
     )
     return out.select(
         "app_version", "messages", "rejected",
@@ -321,6 +342,10 @@ def resume_from_committed_offsets(spark: SparkSession, tables: str) -> DataFrame
     return offsets.resume(_raw(spark, tables), read_committed_offsets(spark, tables))
 
 
+def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
+    return offsets.consumer_lag(_raw(spark, tables), read_committed_offsets(spark, tables))
+
+
 def archive_replay(spark: SparkSession, tables: str) -> DataFrame:
     return archive.replay(
         read_event_archive(spark, tables), _raw(spark, tables), REPLAY_AS_OF, REPLAY_RETENTION
@@ -332,20 +357,21 @@ def backfill_counts(replayed: DataFrame) -> DataFrame:
     return metrics.event_counts(ingest.clean(replayed, columns=["event_time", "event_type"]), metrics.HOUR)
 
 
+def split_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean events and the dead letters of a log that is parsed once."""
+    staged = stage(ingest.sides(ingest.prepare(raw)), "clean_log")
+    valid = staged.where(F.col("event").isNotNull()).select("event.*")
+    letters = staged.where(F.col("letter").isNotNull()).select("letter.*")
+    return ingest.deduplicate(valid).select(*ingest.CLEAN_COLUMNS), letters
+
 
 def run_clean_job(spark: SparkSession, tables: str, valid_path: str, dead_letter_path: str) -> tuple[int, int]:
     """The batch clean path as one job: writes the valid events table and the dead letters.
 
-    Every raw record lands on exactly one side. The prepared records are kept
-    (memory, spilling to disk) while both sides are written, so the log is
-    parsed once; a lost executor's share is recomputed from the source.
-    Returns the row counts of the two outputs.
+    Every raw record lands on exactly one side. The parsed records are staged once on shared
+    storage and both sides are written from there. Returns the row counts of the two outputs.
     """
-    prepared_df = prepared(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, _ = ingest.split_valid(prepared_df)
-        ingest.deduplicate(valid).select(*ingest.CLEAN_COLUMNS).write.mode("overwrite").parquet(valid_path)
-        ingest.dead_letters(prepared_df).write.mode("overwrite").parquet(dead_letter_path)
-    finally:
-        prepared_df.unpersist()
+    events, letters = split_log(_raw(spark, tables))
+    events.write.mode("overwrite").parquet(valid_path)
+    letters.write.mode("overwrite").parquet(dead_letter_path)
     return spark.read.parquet(valid_path).count(), spark.read.parquet(dead_letter_path).count()

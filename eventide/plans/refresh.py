@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from eventide.config import run_folder
 from eventide.operators import ingest, metrics, ranking, sessions
 from eventide.plans import batch
-from eventide.sources import archive, results
-from eventide.sources.tables import read_event_archive, read_raw_events
+from eventide.sources import archive, events, results
+from eventide.sources.tables import read_dead_letters, read_event_archive, read_raw_events, stage
 
 
 def product_activity_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,6 +56,53 @@ DASHBOARD_TABLES: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]]
 }
 
 
+def store_log(raw: DataFrame, work: str) -> DataFrame:
+    """Parses ``raw`` once and stores its clean events and dead letters below ``work``; returns the events table.
+
+    A later run into the same folder replaces the events and adds its own dead letters.
+    """
+    clean, letters = batch.split_log(raw)
+    letters.write.mode("append").parquet(f"{work}/dead_letters")
+    events.store_events(clean, f"{work}/clean_events")
+    return events.read_events(raw.sparkSession, f"{work}/clean_events")
+
+
+def clean_events_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean events as every dashboard metric reads them: stored once, partitioned by event date."""
+    return store_log(read_raw_events(spark, tables), run_folder(spark, "clean_events_table"))
+
+
+def settle_dead_letters(letters: DataFrame, events_root: str, quarantine: str) -> DataFrame:
+    """Decides on every dead letter by the current rules and adds the readmitted ones to the events table.
+
+    Letters of one source position are one record. It stays ``quarantined`` while it breaks a rule (written to
+    ``quarantine`` with its bytes and current reasons), is ``readmitted`` if it is the first valid one with its event id
+    and the table lacks that id, else a ``repeat``. Run again, it adds nothing.
+    """
+    spark, position = letters.sparkSession, ["topic", "partition", "offset"]
+    judged = stage(
+        ingest.prepare(archive.dead_letters_as_log(letters)).select("topic", "key", "value", "reasons", *ingest.CLEAN_COLUMNS), "dead_letters"
+    )
+    valid, rejected = ingest.split_valid(judged)
+    firsts = valid.groupBy("event_id").agg(F.min(F.struct("ingest_time", "partition", "offset", "topic")).alias("at"))
+    new = firsts.join(events.read_events(spark, events_root).select("event_id"), "event_id", "left_anti")
+    new = stage(new.select(*[F.col(f"at.{c}").alias(c) for c in position], F.lit(True).alias("is_new")), "dead_letters")
+    events.append_events(valid.join(new, position, "left_semi").select(*ingest.CLEAN_COLUMNS), events_root)
+    rejected.select(*ingest.LETTER_COLUMNS).write.mode("overwrite").parquet(quarantine)
+    counts = letters.groupBy(*[F.col(f"source_{c}").alias(c) for c in position]).agg(F.count(F.lit(1)).alias("letters"))
+    outcome = F.when(F.size("reasons") > 0, "quarantined").when(F.col("is_new"), "readmitted").otherwise("repeat")
+    return judged.join(new, position, "left").join(counts, position).select(
+        *[F.col(c).alias(f"source_{c}") for c in position], "letters", outcome.alias("outcome"), "event_id", "reasons"
+    )
+
+
+def dead_letter_settlement(spark: SparkSession, tables: str) -> DataFrame:
+    """Settles the dead-letter queue against the events of the archive and the live log."""
+    run = run_folder(spark, "dead_letter_settlement")
+    events.store_events(ingest.clean(batch.whole_log(spark, tables)), f"{run}/clean_events")
+    return settle_dead_letters(read_dead_letters(spark, tables), f"{run}/clean_events", f"{run}/quarantine")
+
+
 def refresh_dashboards(
     spark: SparkSession,
     raw: DataFrame,
@@ -65,13 +112,11 @@ def refresh_dashboards(
 ) -> DataFrame:
     """Cleans ``raw`` once, then upserts every dashboard table from the clean events.
 
-    The clean events are written once to ``work`` as Parquet and read back, so
+    The clean events are stored once below ``work``, beside the dead letters, so
     each metric scans only the columns it needs instead of re-parsing the log.
     Returns one row per table with its row count after the refresh.
     """
-    clean_path = f"{work}/clean_events"
-    ingest.clean(raw).write.mode("overwrite").parquet(clean_path)
-    clean = spark.read.parquet(clean_path)
+    clean = store_log(raw, work)
     counts = []
     for name, (metric, keys) in (tables or DASHBOARD_TABLES).items():
         results.upsert(metric(clean), url, name, keys)

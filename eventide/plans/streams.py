@@ -104,6 +104,15 @@ def search_outcomes_stream(spark: SparkSession, tables: str) -> DataFrame:
     return _clean_metric(spark, tables, "search_outcomes", "search_outcomes_stream")
 
 
+def live_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly activity per product, search term and page type, with rejected records set aside."""
+    run = run_folder(spark, "live_metrics")
+    log = log_stream(spark, tables)
+    for query in jobs.start_live_metrics(log, f"{run}/results", f"{run}/dead_letters", f"{run}/checkpoints", AVAILABLE_NOW):
+        _finish(query)
+    return _read_or_empty(spark, f"{run}/results", "live_metrics", metrics.item_activity(jobs.clean_stream(log)).schema)
+
+
 def sessionize_stream(spark: SparkSession, tables: str) -> DataFrame:
     stream = jobs.sessionize_stream(jobs.clean_stream(log_stream(spark, tables)))
     return _to_table(spark, "sessionize_stream", stream, ["user_id", "session_id", "session_start"], "append")

@@ -89,6 +89,14 @@ CLEAN_COLUMNS = [
     "price", "query", "filters", "results_count", "ingest_time", "partition", "offset",
 ]
 
+# The stored clean events: those columns and the UTC date of event_time.
+_CLEAN_TYPES = dict(EVENT_FIELDS) | {
+    "event_time": T.TimestampType(), "ingest_time": T.TimestampType(), "partition": T.IntegerType(), "offset": T.LongType(),
+}
+EVENTS_TABLE_SCHEMA = T.StructType(
+    [T.StructField(c, _CLEAN_TYPES[c]) for c in CLEAN_COLUMNS] + [T.StructField("event_date", T.DateType())]
+)
+
 # Event fields written back to the log by the encoder, under their documented names.
 DOCUMENTED_FIELDS = [
     "event_id", "ts", "user_id", "session_id", "app_version", "device_os", "traffic_source",

@@ -32,11 +32,39 @@ def resume(log: DataFrame, commits: DataFrame, topic: str = RAW_TOPIC) -> DataFr
     return rows.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).select(*ENVELOPE_COLUMNS)
 
 
-def starting_offsets_json(commits: DataFrame, topic: str = RAW_TOPIC) -> str:
+def starting_offsets_json(commits: DataFrame, partitions: int, topic: str = RAW_TOPIC) -> str:
     """The ``startingOffsets`` option of a Kafka source that resumes from the commit log.
 
-    Collects one row per partition of the topic. Partitions without a commit
-    start at the earliest offset (-2).
+    The source needs each of the topic's ``partitions``; those without a commit start at the
+    earliest offset (-2). Collects one row per partition of the topic.
     """
-    starts = {str(r["partition"]): int(r["start"]) for r in resume_positions(commits, topic).collect()}
-    return json.dumps({topic: starts})
+    starts = {r["partition"]: r["start"] for r in resume_positions(commits, topic).collect()}
+    return json.dumps({topic: {str(p): starts.get(p, -2) for p in sorted({*range(partitions), *starts})}})
+
+
+def consumer_lag(log: DataFrame, commits: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
+    """Per partition of ``topic``: where a stopped consumer resumes, and the records waiting for it there.
+
+    The log is read once. The commits are one row per partition, as in ``resume``, and are broadcast.
+    """
+    last = commits.where(F.col("topic") == topic).groupBy("partition").agg(
+        F.max_by(F.struct("next_offset", "committed_at"), "batch_id").alias("commit")
+    )
+    rows = log.where(F.col("topic") == topic).join(F.broadcast(last), "partition", "left")
+    waiting = F.col("commit").isNull() | (F.col("offset") >= F.col("commit.next_offset"))
+    held = rows.groupBy("partition").agg(
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("end_offset"),
+        F.count_if(waiting).alias("waiting_records"),
+        F.sum(F.when(waiting, F.octet_length("value"))).alias("waiting_bytes"),
+        F.min(F.when(waiting, F.col("timestamp"))).alias("oldest_waiting"),
+    )
+    return held.join(last, "partition", "full").select(
+        "partition",
+        F.coalesce("commit.next_offset", "first_offset").alias("start_offset"),
+        F.col("commit.committed_at").alias("last_commit"),
+        "end_offset",
+        F.coalesce("waiting_records", F.lit(0)).cast("bigint").alias("waiting_records"),
+        F.coalesce("waiting_bytes", F.lit(0)).cast("bigint").alias("waiting_bytes"),
+        "oldest_waiting",
+    )

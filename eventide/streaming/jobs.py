@@ -136,10 +136,11 @@ CLEAN_METRICS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
     "search_term_counts": (metrics.search_counts, ["window_start", "term"]),
     "category_prices": (metrics.category_prices, ["window_start", "event_type", "category_id"]),
     "search_outcomes": (metrics.search_outcomes, ["window_start", "term", "min_price"]),
+    "item_activity": (metrics.item_activity, ["window_start", "event_type", "item"]),
 }
 
 
-def upsert_batches(url: str, table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def upsert_batches(url: str, table: str, keys: list[str], properties: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch's rows into ``table``.
 
     ``foreachBatch`` runs at least once per batch; the upsert overwrites per
@@ -148,7 +149,7 @@ def upsert_batches(url: str, table: str, keys: list[str]) -> Callable[[DataFrame
     def sink(batch: DataFrame, batch_id: int) -> None:
         with _kept(batch) as rows:
             if not rows.isEmpty():
-                results.upsert(rows, url, table, keys)
+                results.upsert(rows, url, table, keys, properties)
     return sink
 
 
@@ -160,15 +161,40 @@ def start_upsert(
     checkpoint: str,
     trigger: str | dict = TRIGGER_INTERVAL,
     mode: str = "update",
+    properties: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Maintains ``table`` from an aggregating stream: changed rows upserted per batch."""
+    """Maintains ``table`` from an aggregating stream: changed rows upserted per batch.
+
+    ``properties`` hold a database's user and password.
+    """
     writer = (
         stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batches(url, table, keys))
+        .foreachBatch(upsert_batches(url, table, keys, properties))
     )
     return _trigger(writer, trigger).start()
 
 
+def start_live_metrics(
+    log: DataFrame,
+    url: str,
+    dead_letter_path: str,
+    checkpoints: str,
+    trigger: str | dict = TRIGGER_INTERVAL,
+    properties: dict[str, str] | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keeps the hourly activity of products, searches and pages current in table ``live_metrics`` of ``url``.
+
+    The second query writes rejected records to ``dead_letter_path``. Both go on from ``checkpoints`` after a restart.
+    """
+    metric, keys = CLEAN_METRICS["item_activity"]
+    rejected = (
+        rejected_stream(log).writeStream.format("parquet").outputMode("append")
+        .option("path", dead_letter_path).option("checkpointLocation", f"{checkpoints}/dead_letters")
+    )
+    kept = start_upsert(metric(clean_stream(log)), url, "live_metrics", keys, f"{checkpoints}/metrics", trigger, properties=properties)
+    return kept, _trigger(rejected, trigger).start()
+
+
 def quality_report_stream(log: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Records per ingest hour and first broken rule, watermarked on ingest time."""
     prepared = ingest.prepare(log).withWatermark("ingest_time", delay)
