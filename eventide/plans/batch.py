@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import CLEAN_TOPIC
 from eventide.functions.time import parse_event_time, utc_day
-from eventide.operators import ingest, journeys, log_order, metrics, ranking, sessions, users
+from eventide.operators import fields, ingest, journeys, log_order, metrics, ranking, sessions, users
 from eventide.schema import CORRUPT_COLUMN, ENVELOPE_COLUMNS
 from eventide.sources import archive, offsets
 from eventide.sources.tables import (
@@ -287,6 +287,10 @@ def quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.quality_report(prepared(spark, tables))
 
 
+def field_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    return fields.field_inventory(ingest.decode(_raw(spark, tables)))
+
+
 def ingest_health(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.ingest_health(raw_timed(_raw(spark, tables)))
 
