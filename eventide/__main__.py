@@ -1,4 +1,4 @@
-"""Command line: run a batch job, the clean job, the dashboard refresh or the streaming count.
+"""Command line: batch jobs, the clean job, the dashboard refresh, dead letters, publishing and the streaming jobs.
 
 Examples (with ``spark-submit`` or plain ``python -m eventide``)::
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import os
 
-from eventide.config import RAW_TOPIC, builder
+from eventide.config import CLEAN_TOPIC, RAW_TOPIC, builder
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -45,10 +45,22 @@ def main(argv: list[str] | None = None) -> None:
     counts.add_argument("--starting-offsets", default="latest")
     counts.add_argument("--fail-on-data-loss", action="store_true")
 
+    settle = sub.add_parser("settle", help="readmit dead letters that are valid now into a stored events table")
+    settle.add_argument("tables", help="folder with dead_letters")
+    settle.add_argument("events", help="root of the events table")
+    settle.add_argument("quarantine", help="where the letters that stay are written")
+
+    publish = sub.add_parser("publish", help="send the clean events to a topic")
+    publish.add_argument("tables")
+    publish.add_argument("--brokers", required=True)
+    publish.add_argument("--topic", default=CLEAN_TOPIC)
+
     live = sub.add_parser("live-metrics", help="keep product, search and page metrics current until stopped")
     live.add_argument("--brokers", required=True)
     live.add_argument("--topic", default=RAW_TOPIC)
     live.add_argument("--starting-offsets", default="latest", help="latest, earliest or JSON per partition")
+    live.add_argument("--resume-from", help="folder with committed_offsets of a stopped consumer; needs --partitions")
+    live.add_argument("--partitions", type=int, help="number of partitions of the topic")
     live.add_argument("--results", required=True, help="a shared folder, or the JDBC URL of a database")
     live.add_argument("--user", help="user of the database; its password is read from the variable RESULTS_PASSWORD")
     live.add_argument("--dead-letters", required=True)
@@ -83,11 +95,28 @@ def main(argv: list[str] | None = None) -> None:
 
         log = read_log(spark, args.brokers, args.topic, args.starting_offsets, args.fail_on_data_loss)
         jobs.start_event_type_counts(log, args.checkpoint).awaitTermination()
+    elif args.command == "settle":
+        from eventide.plans.refresh import settle_dead_letters
+        from eventide.sources.tables import read_dead_letters
+
+        settle_dead_letters(read_dead_letters(spark, args.tables), args.events, args.quarantine).groupBy("outcome").count().show()
+    elif args.command == "publish":
+        from eventide.plans import batch
+        from eventide.sources import log
+
+        log.write_log(batch.republish_clean_events(spark, args.tables), args.brokers, args.topic)
     elif args.command == "live-metrics":
         from eventide.sources.log import read_log
+        from eventide.sources.offsets import starting_offsets_json
+        from eventide.sources.tables import read_committed_offsets
         from eventide.streaming import jobs
 
-        log = read_log(spark, args.brokers, args.topic, args.starting_offsets)
+        start = args.starting_offsets
+        if args.resume_from:
+            if not args.partitions:
+                parser.error("--resume-from needs --partitions")
+            start = starting_offsets_json(read_committed_offsets(spark, args.resume_from), args.partitions, args.topic)
+        log = read_log(spark, args.brokers, args.topic, start)
         login = {"user": args.user, "password": os.environ["RESULTS_PASSWORD"]} if args.user else None
         jobs.start_live_metrics(log, args.results, args.dead_letters, args.checkpoint, properties=login)
         spark.streams.awaitAnyTermination()
