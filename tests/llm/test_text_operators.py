@@ -63,12 +63,16 @@ def test_repeated_text_equals_brute_force(docs, rows, empty):
 
 
 def test_repeated_lines_equal_brute_force(docs, rows, empty):
-    seen, expected = {}, {}
+    seen, whole, expected = {}, {}, {}
     for i, text in sorted({(i, t or "") for i, t, *_ in rows}, key=lambda x: (place(x[0]), xxhash.xxh64_intdigest(x[1].encode(), 42) - (xxhash.xxh64_intdigest(x[1].encode(), 42) >> 63 << 64))):
         lines, gone = text.split("\n"), set()
-        for n in range(len(lines) - 2):
-            if seen.setdefault(tuple(lines[n : n + 3]), (i, text, n)) != (i, text, n):
-                gone |= {n, n + 1, n + 2}
+        for size in (1, 2, 3):
+            for n in range(len(lines) - size + 1):
+                run = tuple(lines[n : n + size])
+                if (size == 3 or len(" ".join(run).split()) >= 50) and seen.setdefault(run, (i, text, n)) != (i, text, n):
+                    gone |= set(range(n, n + size))
+        if text and whole.setdefault(text, i) != i:
+            gone = set(range(len(lines)))
         expected[i, "\n".join(x for n, x in enumerate(lines) if n not in gone), len(lines), len(gone)] = 1
     got = {(r.doc_id, r.text, r.n_lines, r.n_removed) for r in repeated_lines.drop_repeated_lines(docs).collect()}
     assert got == set(expected)
@@ -76,6 +80,17 @@ def test_repeated_lines_equal_brute_force(docs, rows, empty):
     assert repeated_lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_long_passages_and_whole_texts_on_few_lines_are_copies(spark):
+    rng = random.Random(6)
+    long, halves, chinese = sentence(rng, 55), [sentence(rng, 30), sentence(rng, 25)], "".join(chr(0x4E00 + rng.randrange(9000)) for _ in range(60))
+    short = sentence(rng, 49)
+    texts = [f"a\n{long}\nb", "\n".join(["c", *halves, "d"]), f"{chinese}\ne", f"{short}\nf", "one line"]
+    copies = {f"g\n{long}": "g", "\n".join(["h", *halves]): "h", f"i\n{chinese}": "i", f"j\n{short}": f"j\n{short}", f"k\n{halves[0]}": f"k\n{halves[0]}", "one line": "", "one line\nl": "one line\nl"}
+    table = spark.createDataFrame(list(enumerate([*texts, *copies])), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(table).collect()}
+    assert [got[n] for n in range(len(got))] == [*texts, *copies.values()]
+
+
 def plain_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     parts = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, 1))] if words else []
