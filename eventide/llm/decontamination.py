@@ -5,6 +5,9 @@ the walk repeats or leaves a word as a hash of the word and the step says, so tw
 with few edits between them give walks that agree at most steps. Each table samples a few
 steps; windows that agree there are candidates. A candidate counts if the exact edit
 distance between the item and the best place around the window is small enough.
+
+Items too short to cover enough windows are cut into one part more than they may have
+edits. One part is then unedited wherever the item stands, so the parts are looked up as they are.
 """
 
 from __future__ import annotations
@@ -21,17 +24,18 @@ from eventide.llm.toxicity import words
 
 # Benchmark items that one pass holds in memory; larger benchmarks take more passes.
 BLOCK_ITEMS = 10_000
-# Document windows start at every fourth word; items are embedded from every word.
+# Document windows of so many words start at every fourth word; items are embedded from every word.
+WINDOW = 12
 STRIDE = 4
-# Window sizes in words. An item takes the largest that fits with room for the stride.
-WINDOWS = (12, 4)
 SAMPLED = 5
-LEAST_WORDS = WINDOWS[-1] + STRIDE - 1
+# Document windows that an embedded item covers wherever it stands, and the words it needs for that.
+COVERED = 3
+LEAST_EMBEDDED = WINDOW + COVERED * STRIDE - 1
 _MATCHES = "array<struct<item_id:long,distance:int,item_words:int>>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def repetitions(recall: float, agreement: float = 0.6, windows: int = 3) -> int:
+def repetitions(recall: float, agreement: float = 0.6, windows: int = COVERED) -> int:
     """Tables needed to find an item with probability ``recall`` when walks agree at that share of steps
     and it covers so many windows."""
     return math.ceil(math.log(1 - recall) / math.log(1 - agreement**SAMPLED) / windows)
@@ -47,38 +51,65 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+class KeyTable:
+    """Places of benchmark items by key."""
+
+    def __init__(self, keys: np.ndarray, places: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.known = np.zeros(1 << 16, bool)
+        self.known[keys & np.uint64(0xFFFF)] = True
+        self.keys, self.places = keys[order], places[order]
+
+    def find(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each key that is known, with its places."""
+        likely = np.flatnonzero(self.known[keys & np.uint64(0xFFFF)])
+        low, high = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
+        for n in np.flatnonzero(high > low).tolist():
+            yield int(likely[n]), self.places[low[n] : high[n]]
+
+
+def run_keys(text: np.ndarray, size: int) -> np.ndarray:
+    """A key of the ``size`` words from each word on."""
+    coins, count = text.view(np.uint64) * _MIX, max(len(text) - size + 1, 0)
+    keys = np.zeros(count, np.uint64)
+    for n in range(size):
+        keys = (keys ^ coins[n : n + count]) * _MIX
+    return keys ^ (keys >> np.uint64(32))
+
+
 class ItemIndex:
-    """The windows of some benchmark items, by what each table samples of their walks."""
+    """Some benchmark items: long ones by what each table samples of their windows' walks, short ones by their parts."""
 
     def __init__(self, items: list[tuple[int, bytes]], recall: float, most_edits: float):
         self.most_edits, self.tables = most_edits, repetitions(recall)
         self.items = [(i, np.array([hash(w) for w in words(text)], np.int64)) for i, text in items]
         self.bags = [set(x.tolist()) for _, x in self.items]
         draw = np.random.default_rng(7)
-        self.steps = {w: np.sort(draw.permuted(np.tile(np.arange(2 * w), (self.tables, 1)), axis=1)[:, :SAMPLED]) for w in WINDOWS}
-        self.keys: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
-        for window in WINDOWS:
-            fits = lambda n, w: n >= w + STRIDE - 1
-            own = [n for n, (_, x) in enumerate(self.items) if fits(len(x), window) and not any(fits(len(x), w) for w in WINDOWS if w > window)]
-            if not own:
-                continue
+        self.steps = np.sort(draw.permuted(np.tile(np.arange(2 * WINDOW), (self.tables, 1)), axis=1)[:, :SAMPLED])
+        self.walks: list[KeyTable] = []
+        own = [n for n, (_, x) in enumerate(self.items) if len(x) >= LEAST_EMBEDDED]
+        if own:
             text = np.concatenate([self.items[n][1] for n in own])
             sizes = np.array([len(self.items[n][1]) for n in own])
-            begins = np.repeat(np.cumsum(sizes) - sizes, sizes - window + 1)
-            offsets = np.concatenate([np.arange(s - window + 1) for s in sizes])
-            places = np.stack((np.repeat(own, sizes - window + 1), offsets), axis=1)
-            for keys in self.sampled(text, begins + offsets, window):
-                order = np.argsort(keys, kind="stable")
-                known = np.zeros(1 << 16, bool)
-                known[keys & np.uint64(0xFFFF)] = True
-                self.keys.setdefault(window, []).append((known, keys[order], places[order]))
-
-    def sampled(self, text: np.ndarray, starts: np.ndarray, window: int) -> list[np.ndarray]:
+            begins = np.repeat(np.cumsum(sizes) - sizes, sizes - WINDOW + 1)
+            offsets = np.concatenate([np.arange(s - WINDOW + 1) for s in sizes])
+            places = np.stack((np.repeat(own, sizes - WINDOW + 1), offsets), axis=1)
+            self.walks = [KeyTable(keys, places) for keys in self.sampled(text, begins + offsets)]
+        parts: dict[int, list[tuple[np.uint64, int, int]]] = {}
+        for n, (_, item) in enumerate(self.items):
+            if 0 < len(item) < LEAST_EMBEDDED:
+                at = 0
+                for part in np.array_split(item, int(most_edits * len(item)) + 1):
+                    parts.setdefault(len(part), []).append((run_keys(part, len(part))[0], n, at))
+                    at += len(part)
+        self.parts = {size: KeyTable(np.array([k for k, *_ in x], np.uint64), np.array([p for _, *p in x])) for size, x in parts.items()}
+
+    def sampled(self, text: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """For each table, a key of the words that the walks from ``starts`` show at its steps."""
         coins = text.view(np.uint64) * _MIX
         keys, at, last = [np.zeros(len(starts), np.uint64) for _ in range(self.tables)], starts.copy(), len(text) - 1
-        tables = [set(x) for x in self.steps[window].tolist()]
-        for step in range(int(self.steps[window].max()) + 1):
+        tables = [set(x) for x in self.steps.tolist()]
+        for step in range(int(self.steps.max()) + 1):
             shown = coins[at]
             for t, sampled in enumerate(tables):
                 if step in sampled:
@@ -87,21 +118,23 @@ class ItemIndex:
             np.minimum(at, last, out=at)
         return [k ^ (k >> np.uint64(32)) for k in keys]
 
+    def candidates(self, text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Words of ``text`` where an item may stand, with the places in items that they look like."""
+        if self.walks:
+            for keys, table in zip(self.sampled(text, np.arange(0, len(text), STRIDE)), self.walks, strict=True):
+                yield from ((n * STRIDE, places) for n, places in table.find(keys))
+        for size, table in self.parts.items():
+            yield from table.find(run_keys(text, size))
+
     def search(self, texts: list[bytes]) -> list[list[dict]]:
         """The items found in each text, with their edit distances."""
         found: list[list[dict]] = [[] for _ in texts]
         for first, last, text, sizes in _batched(texts):
             ends = np.cumsum(sizes)
-            starts = np.arange(0, len(text), STRIDE)
             tried = set()
-            for window, tables in self.keys.items():
-                for keys, (known, sought, places) in zip(self.sampled(text, starts, window), tables, strict=True):
-                    likely = np.flatnonzero(known[keys & np.uint64(0xFFFF)])
-                    low, high = (np.searchsorted(sought, keys[likely], side) for side in ("left", "right"))
-                    for n in np.flatnonzero(high > low).tolist():
-                        start = int(starts[likely[n]])
-                        doc = int(np.searchsorted(ends, start, "right"))
-                        tried.update((doc, int(i), start - int(o)) for i, o in places[low[n] : high[n]])
+            for start, places in self.candidates(text):
+                doc = int(np.searchsorted(ends, start, "right"))
+                tried.update((doc, i, start - o) for i, o in places.tolist())
             matched: dict[tuple[int, int], int] = {}
             for d, i, begin in sorted(tried):
                 item = self.items[i][1]
@@ -135,8 +168,9 @@ def _batched(texts: list[bytes], most: int = 400_000) -> Iterator[tuple[int, int
 def benchmark_matches(benchmark: DataFrame, recall: float = 0.95, most_edits: float = 0.2) -> Column:
     """A column with the items of ``benchmark`` (``item_id, text``) found in ``text``.
 
-    An item is found if at most ``most_edits`` of its words are edited. Case, punctuation and spacing
-    don't matter. Items under 7 words are too short to tell a leak and are skipped, as are nulls.
+    An item is found if at most ``most_edits`` of its words are edited: surely if it has under ``LEAST_EMBEDDED``
+    words, else with a probability of ``recall``. Case, punctuation and spacing don't matter. Nulls and items
+    without words are skipped.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     blocks = -(-items.count() // BLOCK_ITEMS) or 1

@@ -261,6 +261,26 @@ def test_leaks_with_edits_are_found(spark, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def leak_recall(length, count=200):
+    """Share of made-up items of some length found where a fifth of their words is edited."""
+    rng = random.Random(length)
+    word = lambda: "".join(rng.choices("aeinorst", k=7))
+    items = [[word() for _ in range(length)] for _ in range(count)]
+    texts = []
+    for item in map(list, items):
+        for _ in range(length // 5):
+            at = rng.randrange(len(item))
+            item[at : at + rng.randrange(2)] = [word()] * rng.randrange(2)
+        texts.append(" ".join([*(word() for _ in range(rng.randrange(50))), *item, *(word() for _ in range(50))]).encode())
+    found = decontamination.ItemIndex([(n, " ".join(x).encode()) for n, x in enumerate(items)], 0.95, 0.2).search(texts)
+    return sum(n in {m["item_id"] for m in x} for n, x in enumerate(found)) / count
+
+
+def test_edited_leaks_of_every_length_are_found():
+    assert {n: leak_recall(n) for n in range(1, decontamination.LEAST_EMBEDDED)} == dict.fromkeys(range(1, decontamination.LEAST_EMBEDDED), 1)
+    assert min(leak_recall(n, 1000) for n in (decontamination.LEAST_EMBEDDED, 30, 60)) >= 0.95
+
+
 def test_fingerprints():
     parts = [f"paragraph {n}" for n in range(50)]
     whole = fingerprints.encode(fingerprints.vector(parts))
