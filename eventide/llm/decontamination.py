@@ -13,6 +13,7 @@ edits. One part is then unedited wherever the item stands, so the parts are look
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,18 @@ COVERED = 3
 LEAST_EMBEDDED = WINDOW + COVERED * STRIDE - 1
 _MATCHES = "array<struct<item_id:long,distance:int,item_words:int>>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# In UTF-8: punctuation of Chinese and Japanese, and characters of scripts without spaces between words.
+_STOPS = re.compile(rb"\xe3\x80[\x80-\x84\x88-\xbf]|\xef\xbc[\x80-\x8f\x9a-\xa0]")
+_UNSPACED = re.compile(
+    rb"(?:\xe0[\xb8-\xbf]|\xe1[\x80-\x82\x9e\x9f]|\xe3[\x80-\x83\x90-\xbf]|[\xe4-\xe9][\x80-\xbf]|\xef[\xa4-\xab]|\xf0[\xa0-\xbf][\x80-\xbf])[\x80-\xbf]"
+)
+
+
+def compared_words(text: bytes) -> list[bytes]:
+    """The words of a text; each character is one in scripts that put no spaces between words."""
+    if _UNSPACED.search(text):
+        text = _UNSPACED.sub(rb" \g<0> ", _STOPS.sub(b" ", text))
+    return words(text)
 
 
 def repetitions(recall: float, agreement: float = 0.6, windows: int = COVERED) -> int:
@@ -82,7 +95,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], recall: float, most_edits: float):
         self.most_edits, self.tables = most_edits, repetitions(recall)
-        self.items = [(i, np.array([hash(w) for w in words(text)], np.int64)) for i, text in items]
+        self.items = [(i, np.array([hash(w) for w in compared_words(text)], np.int64)) for i, text in items]
         self.bags = [set(x.tolist()) for _, x in self.items]
         draw = np.random.default_rng(7)
         self.steps = np.sort(draw.permuted(np.tile(np.arange(2 * WINDOW), (self.tables, 1)), axis=1)[:, :SAMPLED])
@@ -156,7 +169,7 @@ def _batched(texts: list[bytes], most: int = 400_000) -> Iterator[tuple[int, int
     """Texts as runs of word hashes, some hundred thousand words at a time: first text, end, words, text sizes."""
     first, held, sizes = 0, [], []
     for n, text in enumerate(texts, 1):
-        own = words(text or b"")
+        own = compared_words(text or b"")
         held += map(hash, own)
         sizes.append(len(own))
         if len(held) >= most or n == len(texts):

@@ -281,6 +281,14 @@ def test_edited_leaks_of_every_length_are_found():
     assert min(leak_recall(n, 1000) for n in (decontamination.LEAST_EMBEDDED, 30, 60)) >= 0.95
 
 
+def test_short_leaks_and_leaks_without_spaces_are_found():
+    # Made-up items
+    items = [(1, "Who won?"), (2, "水的沸點是攝氏一百度，對嗎？"), (3, "?!"), (4, "won who")]
+    texts = ["so who won that", "他說水的沸點是攝氏兩百度對嗎然後走了", "沸點", "", "who has won"]
+    found = decontamination.ItemIndex([(i, t.encode()) for i, t in items], 0.95, 0.2).search([t.encode() for t in texts])
+    assert [[(m["item_id"], m["distance"]) for m in x] for x in found] == [[(1, 0)], [(2, 1)], [], [], []]
+
+
 def test_fingerprints():
     parts = [f"paragraph {n}" for n in range(50)]
     whole = fingerprints.encode(fingerprints.vector(parts))
