@@ -76,11 +76,16 @@ def _string_infinity(field: str) -> Column:
 def whole_object(text: str, schema: StructType | str) -> Column:
     """``text`` parsed as field ``e``, which is null unless all of the text is one JSON object.
 
-    Parsed on its own, text after the object would be ignored; as a member of an
-    enclosing object it is an error. ``schema`` has the fields ``e`` and ``corrupt_record``.
+    The parser ignores text after the object, and reads a bare ``NaN`` as a number. So the
+    text is also read as the first of two members, the last one named by the text's checksum:
+    any other list of member names means that the text is broken or goes on after its object.
+    ``schema`` has the fields ``e`` and ``corrupt_record``.
     """
+    checksum = F.crc32(F.col(text).cast("binary")).cast("string")
+    enclosed = F.concat(F.lit('{"e":'), F.col(text), F.lit(',"'), checksum, F.lit('":0}'))
+    whole = F.json_object_keys(enclosed) == F.array(F.lit("e"), checksum)
     wrapped = F.concat(F.lit('{"e":'), F.col(text), F.lit("}"))
-    return F.explode(F.array(F.from_json(wrapped, schema, _JSON_OPTIONS)))
+    return F.explode(F.array(F.from_json(F.when(whole, wrapped), schema, _JSON_OPTIONS)))
 
 
 def parse(decoded: DataFrame) -> DataFrame:
@@ -114,7 +119,8 @@ def normalize(events: DataFrame) -> DataFrame:
     falls back to ``quantity`` when that begins with ``cat_``.
     """
     pt = F.col("page_type")
-    is_list = pt.rlike(r'(?s)^\s*\[\s*"([^"\\]|\\.)*"\s*(,.*)?\]\s*\z')  # its first element is a string
+    # The text part is possessive: a group that may give characters back takes stack space for each.
+    is_list = pt.rlike(r'(?s)^\s*\[\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*(,.*)?\]\s*\z')  # its first element is a string
     return events.withColumns({
         "page_type": F.when(is_list, F.get_json_object(pt, "$[0]")).otherwise(pt),
         "query": F.coalesce(F.col("query"), F.col("search_term")),

@@ -1,6 +1,7 @@
 """Which texts count as one JSON event, with results worked out by hand. All records are made up."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -21,6 +22,7 @@ def prepared(spark, *texts):
 def test_only_one_whole_object_is_an_event(spark):
     good = VIEW % '"home"'
     bad = [good + " xyz", good + good, "{'a':1}", "   ", "[1]", "7", "null", good[:-1]]
+    bad += [good + ',"x":1', good + "}", good + ',"x":{}} {', '{"price":NaN}', '{"sdk":-Infinity}', good + ',"1":0} {']
     log, rows = prepared(spark, good, f" {good} ", None, "", *bad)
     assert [r.reasons for r in rows] == [[], []] + [["malformed_json"]] * (2 + len(bad))
     assert [r.corrupt_record for r in rows] == [None] * 4 + bad
@@ -42,6 +44,15 @@ def test_page_type_is_unwrapped_from_whole_lists_only(spark, sent, page_type):
     assert row.page_type == page_type
 
 
+@pytest.mark.parametrize("unit", ["x", 'say "x" ', "é"])
+def test_long_texts_in_a_list_are_read(spark, unit):
+    text = unit * (1_000_000 // len(unit))
+    sent = [json.dumps([text, 1]), json.dumps(json.dumps([text])), json.dumps(json.dumps([text])[:-1])]
+    _, rows = prepared(spark, *(VIEW % s for s in sent))
+    assert [r.page_type for r in rows] == [text, text, json.dumps([text])[:-1]]
+    assert [r.reasons for r in rows] == [["bad_page_type"]] * 3
+
+
 def test_a_newline_is_neither_blank_nor_part_of_a_number(spark):
     search = '{"event_id":"e1","ts":"2024-03-04T10:00:00Z","user_id":"u","session_id":"s","event_type":"search_query","query":"%s","filters":{"min_price":"500%s"}}'
     log, rows = prepared(spark, search % ("\\n", "\\n"), search % ("  ", ""))
