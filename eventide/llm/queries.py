@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, mixing, repeated_lines, repeated_text, sharding, simhash, toxicity, url_filters
+from eventide.llm import decontamination, embeddings, mixing, repeated_lines, repeated_text, sharding, simhash, toxicity, url_filters
 from eventide.llm.common import read_table
 
 # Target shares of the text by source: the largest source is held down, all others fill the rest.
@@ -55,6 +55,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding, and whether it represents its group."""
+    return embeddings.embedding_groups(read_table(spark, folder, "embeddings"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated so that the sources fill their target shares, in random order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
