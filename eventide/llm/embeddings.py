@@ -145,7 +145,11 @@ def embedding_groups(vectors: DataFrame, cosine: float = MIN_COSINE, cells: int
     Pairs right at the threshold may be missed where both vectors lie deep in different cells; see ``border_width``.
     ``cells`` is the number of cells, by default the square root of the number of vectors.
     """
-    usable = vectors.where(_usable("embedding")).groupBy("embedding").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
+    # Equal vectors are told by 128 bits of hash, so that whole vectors need not be sorted and joined.
+    hashes = [F.xxhash64("embedding").alias("hash"), F.xxhash64(F.lit(1), "embedding").alias("hash2")]
+    usable = vectors.where(_usable("embedding")).groupBy(*hashes).agg(
+        F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first")
+    )
     distinct = stored(usable.withColumn("node", F.monotonically_increasing_id()), "embeddings")
     lengths = distinct.groupBy(F.size("embedding").alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "length").first()
     if lengths is None:
@@ -155,7 +159,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = MIN_COSINE, cells: int
     sample = unit_vectors(sample) if len(sample) else np.eye(1, lengths.length)
     centres = fit_centres(sample, min(MAX_CELLS, cells or int(lengths.n**0.5) + 1))
     placed = distinct.withColumn("cells", _cells_of(centres, border_width(sample, centres, cosine))("embedding"))
-    placed = stored(placed.select("*", F.size("embedding").alias("length")), "cells")
+    placed = stored(placed.drop("hash", "hash2", "first").select("*", F.size("embedding").alias("length")), "cells")
 
     members = placed.select("length", F.posexplode("cells").alias("visit", "cell"))
     full = members.groupBy("length", "cell").agg(F.count(F.lit(1)).alias("asking"), F.count_if(F.col("visit") == 0).alias("answering"))
@@ -176,8 +180,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = MIN_COSINE, cells: int
     names = groups.groupBy("component").agg(F.min("first").alias("name"))
     named = salted_join(groups, names, "component", "node").select("node", "name")
     known = distinct.join(links, "node", "left").join(named, "node", "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("name", "first").alias("component_id"), F.lit(True).alias("usable")
+        "hash", "hash2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("name", "first").alias("component_id"), F.lit(True).alias("usable")
     )
-    out = salted_join(vectors.select("vec_id", "embedding"), known, "embedding", "vec_id")
+    out = salted_join(vectors.select("vec_id", *hashes), known, ["hash", "hash2"], "vec_id")
     group = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id"))
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), group.alias("component_id"), F.col("vec_id").eqNullSafe(group).alias("kept"))
