@@ -1,9 +1,8 @@
 """Keyed result tables behind the dashboards, in a folder or in a database.
 
-``upsert`` keeps one row per key. Below a folder on shared storage, each batch adds its
-rows as a new version and readers take the newest row of each key; nothing is
-rewritten, so a batch costs what it holds. To compact a table, write what
-``read_table`` returns to a new folder.
+``upsert`` keeps one row per key. Below a folder on shared storage, tables are kept by
+``eventide.sources.keyed``: batches become visible as a whole, and reading costs what the
+table holds, however many batches wrote it.
 
 Where ``url`` is a JDBC URL the table lives in that database: each batch is written to a
 staging table with Spark's JDBC writer (in parallel, from the executors), then
@@ -15,22 +14,18 @@ Derby database that ships with Spark serves single-process runs and tests.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.config import checkpoint_root
+from eventide.sources import keyed
 
 # Column holding a digest of the key columns; the target is indexed on it, so
 # each merge is an index lookup per staged row whatever the key's types and nulls.
 KEY_COLUMN = "row_key"
 
-# In a folder: the whole row beside its keys, and the time of the batch that wrote them.
-_ROW = "row"
-_VERSION = "version"
-
 # The digest is hex text of fixed width; stored as VARCHAR so it can be indexed.
 _KEY_TYPE = "VARCHAR(64)"
 
@@ -79,8 +74,7 @@ def _in_database(url: str) -> bool:
 
 def table_exists(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> bool:
     if not _in_database(url):
-        path = _jvm(spark).org.apache.hadoop.fs.Path(f"{url}/{table}")
-        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return keyed.exists(spark, f"{url}/{table}")
     conn = _connect(spark, url, properties)
     try:
         meta = conn.getMetaData()
@@ -124,16 +118,18 @@ def upsert(
     table: str,
     keys: list[str],
     properties: dict[str, str] | None = None,
+    writer: str | None = None,
+    batch_id: int = 0,
 ) -> None:
     """Upserts ``df`` into the keyed table ``table`` below the folder, or in the database, ``url``.
 
     ``df`` must hold at most one row per key (an aggregate's output does).
-    The staging table is private to this call, so concurrent queries and
+    A folder leaves out a batch that ``writer`` has delivered before. In a database,
+    the staging table is private to this call, so concurrent queries and
     replays of the same batch do not interfere.
     """
     if not _in_database(url):
-        row = F.struct(*df.columns)
-        df.select(*keys, row.alias(_ROW)).write.parquet(f"{url}/{table}/{_VERSION}={time.time_ns()}")
+        keyed.upsert(df, f"{url}/{table}", keys, writer, batch_id)
         return
     spark = df.sparkSession
     staging = f"stg_{uuid.uuid4().hex[:16]}"
@@ -154,11 +150,14 @@ def upsert(
     _execute(spark, url, properties, statements)
 
 
-def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """A result table as a DataFrame: the newest row of each key."""
+def read_table(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None, connections: int = 16
+) -> DataFrame:
+    """A result table as a DataFrame: the newest row of each key. A database is read over ``connections`` at a time."""
     if not _in_database(url):
-        stored = spark.read.parquet(f"{url}/{table}")
-        keys = [c for c in stored.columns if c not in (_ROW, _VERSION)]
-        newest = stored.groupBy(*keys).agg(F.max_by(_ROW, _VERSION).alias(_ROW))
-        return newest.select(f"{_ROW}.*")
-    return spark.read.jdbc(url, table, properties=dict(properties or {})).drop(KEY_COLUMN)
+        return keyed.read(spark, f"{url}/{table}")
+    # The digests are spread evenly, so ranges of their first hex digit share the rows.
+    starts = [f"{n:x}" for n in range(0, 16, max(1, 16 // connections))]
+    column = _q(KEY_COLUMN)
+    ranges = [f"{column} >= '{a}'" + (f" AND {column} < '{b}'" if b else "") for a, b in zip(starts, [*starts[1:], None], strict=True)]
+    return spark.read.jdbc(url, table, predicates=ranges, properties=dict(properties or {})).drop(KEY_COLUMN)

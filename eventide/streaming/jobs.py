@@ -149,10 +149,15 @@ def upsert_batches(url: str, table: str, keys: list[str], properties: dict[str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         with _kept(batch) as rows:
             if not rows.isEmpty():
-                results.upsert(rows, url, table, keys, properties)
+                results.upsert(rows, url, table, keys, properties, query_of(rows), batch_id)
     return sink
 
 
+def query_of(batch: DataFrame) -> str | None:
+    """The id of the streaming query that delivers ``batch``. It lives in the checkpoint, so a restart keeps it."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def start_upsert(
     stream: DataFrame,
     url: str,
@@ -218,7 +223,8 @@ def ranked_closed_windows(
     def sink(batch: DataFrame, batch_id: int) -> None:
         with _kept(batch) as rows:
             if not rows.isEmpty():
-                results.upsert(ranking.top_products(rows, event_type, k), url, table, ["window_start", "rank"])
+                ranks = ranking.top_products(rows, event_type, k)
+                results.upsert(ranks, url, table, ["window_start", "rank"], None, query_of(rows), batch_id)
     return sink
 
 
