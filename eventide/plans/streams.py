@@ -18,7 +18,7 @@ from eventide.config import run_folder
 from eventide.operators import metrics
 from eventide.sources import archive, results
 from eventide.sources.log import read_log_files
-from eventide.streaming import jobs
+from eventide.streaming import dwell, jobs
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -113,6 +113,14 @@ def live_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return _read_or_empty(spark, f"{run}/results", "live_metrics", metrics.item_activity(jobs.clean_stream(log)).schema)
 
 
+def live_page_dwell(spark: SparkSession, tables: str) -> DataFrame:
+    """Dwell of every page view, settled as its session goes on; beside it, the mean per hour and page type is kept."""
+    run = run_folder(spark, "live_page_dwell")
+    clean = jobs.clean_stream(log_stream(spark, tables))
+    _finish(dwell.start_live_dwell(clean, f"{run}/results", f"{run}/checkpoint", AVAILABLE_NOW))
+    return _read_or_empty(spark, f"{run}/results", "page_dwell", dwell.live_dwell(clean).schema)
+
+
 def sessionize_stream(spark: SparkSession, tables: str) -> DataFrame:
     stream = jobs.sessionize_stream(jobs.clean_stream(log_stream(spark, tables)))
     return _to_table(spark, "sessionize_stream", stream, ["user_id", "session_id", "session_start"], "append")

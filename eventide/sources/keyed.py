@@ -2,7 +2,7 @@
 
 Each batch writes its rows as one new part and then a commit, a small JSON file that lists
 the table's parts in order. Readers follow the newest commit, so they see all of a batch or none of
-it. Where two parts hold a key, the later one counts.
+it. Where two parts hold a key, the later one counts; in a table of sums (``add``), their numbers are added.
 
 Every ``MERGE_AT`` parts of one level become a part of the next level, with only the newest row of each key. So a
 table of n batches has some ``MERGE_AT * log(n)`` parts, and a row is rewritten a few times in its life.
@@ -82,12 +82,14 @@ def _newest(folder: _Folder) -> tuple[int, dict | None]:
     return number, json.loads(commit) if commit else None
 
 
-def _rows(spark: SparkSession, parts: list[dict], schema: str, keys: list[str]) -> DataFrame:
-    """The newest row of each key in ``parts``, which are in order."""
-    kind = StructType.fromJson(json.loads(schema))
+def _rows(spark: SparkSession, parts: list[dict], table: dict) -> DataFrame:
+    """One row for each key in ``parts``, which are in order: the newest, or the sum."""
+    kind, keys = StructType.fromJson(json.loads(table["schema"])), table["keys"]
     rows = spark.read.schema(kind).parquet(*[p["path"] for p in parts])
     if len(parts) == 1:
         return rows
+    if table["sums"]:
+        return rows.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in kind if f.name not in keys]).select(*kind.names)
     order = F.create_map(*[F.lit(x) for n, p in enumerate(parts) for x in (p["path"].rsplit("/", 1)[1], n)])
     together = rows.select("*", order[F.element_at(F.split("_metadata.file_path", "/"), -2)].alias("_part"))
     newest = together.groupBy(*keys).agg(F.max_by(F.struct(*kind.names), "_part").alias("_row"))
@@ -103,7 +105,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     _, commit = _newest(_Folder(spark, path))
     if commit is None:
         raise FileNotFoundError(f"no table in {path}")
-    return _rows(spark, commit["parts"], commit["schema"], commit["keys"])
+    return _rows(spark, commit["parts"], commit)
 
 
 def committed(spark: SparkSession, path: str, writer: str) -> int:
@@ -124,13 +126,25 @@ def upsert(rows: DataFrame, path: str, keys: list[str], writer: str | None = Non
 
     A batch that ``writer`` has committed before changes nothing. All batches of a table have the same columns.
     """
+    _append(rows, path, keys, writer, batch_id, sums=False)
+
+
+def add(rows: DataFrame, path: str, keys: list[str], writer: str, batch_id: int) -> None:
+    """Adds the numbers of ``rows`` (one for each key at most) to those of equal keys in a table of sums.
+
+    Stored rows are not read for it. A batch that ``writer`` has committed before changes nothing, so each one counts once.
+    """
+    _append(rows, path, keys, writer, batch_id, sums=True)
+
+
+def _append(rows: DataFrame, path: str, keys: list[str], writer: str | None, batch_id: int, sums: bool) -> None:
     spark, folder = rows.sparkSession, _Folder(rows.sparkSession, path)
     if writer and committed(spark, path, writer) >= batch_id:
         return
     part = {"path": _store(rows, path, keys), "level": 0}
     while True:
         number, last = _newest(folder)
-        last = last or {"keys": keys, "schema": rows.schema.json(), "parts": [], "batches": {}}
+        last = last or {"keys": keys, "sums": sums, "schema": rows.schema.json(), "parts": [], "batches": {}}
         if _commit(folder, number + 1, last | {"parts": [*last["parts"], part], "batches": last["batches"] | ({writer: batch_id} if writer else {})}):
             break
     _merge(spark, folder, path)
@@ -152,7 +166,7 @@ def _merge(spark: SparkSession, folder: _Folder, path: str) -> None:
         same = [p for p in parts if p["level"] == level]
         if len(same) < MERGE_AT or same != parts[-len(same):]:
             break
-        merged = _store(_rows(spark, same, last["schema"], last["keys"]), path, last["keys"])
+        merged = _store(_rows(spark, same, last), path, last["keys"])
         if not _commit(folder, number + 1, last | {"parts": [*parts[: -len(same)], {"path": merged, "level": level + 1}]}):
             break
         _replaced.extend((number + 1, p["path"]) for p in same if p["path"] in _own_parts)

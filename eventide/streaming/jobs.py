@@ -34,20 +34,20 @@ from eventide.sources import results
 
 
 @contextmanager
-def _kept(batch: DataFrame):
+def kept(batch: DataFrame):
     """Keeps a micro-batch's rows (memory, then disk) while a sink reads them more than once.
 
     Without it every action on the batch DataFrame recomputes the whole
     micro-batch. Rows lost with an executor are recomputed from the batch's plan.
     """
-    kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield kept
+        yield stored
     finally:
-        kept.unpersist()
+        stored.unpersist()
 
 
-def _trigger(writer, trigger: str | dict):
+def with_trigger(writer, trigger: str | dict):
     if isinstance(trigger, dict):
         return writer.trigger(**trigger)
     return writer.trigger(processingTime=trigger)
@@ -83,7 +83,7 @@ def start_event_type_counts(
         writer = writer.format("console").option("truncate", "false")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 # --- the clean path ----------------------------------------------------------------------------
@@ -124,7 +124,7 @@ def start_clean_events(
         rejected_stream(log).writeStream.format("parquet").outputMode("append")
         .option("path", dead_letter_path).option("checkpointLocation", f"{checkpoints}/dead_letters")
     )
-    return _trigger(valid, trigger).start(), _trigger(rejected, trigger).start()
+    return with_trigger(valid, trigger).start(), with_trigger(rejected, trigger).start()
 
 
 # --- metrics maintained in result tables -------------------------------------------------------
@@ -147,7 +147,7 @@ def upsert_batches(url: str, table: str, keys: list[str], properties: dict[str,
     key, so a replayed batch leaves the table unchanged.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with _kept(batch) as rows:
+        with kept(batch) as rows:
             if not rows.isEmpty():
                 results.upsert(rows, url, table, keys, properties, query_of(rows), batch_id)
     return sink
@@ -176,7 +176,7 @@ def start_upsert(
         stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_batches(url, table, keys, properties))
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_live_metrics(
@@ -196,8 +196,8 @@ def start_live_metrics(
         rejected_stream(log).writeStream.format("parquet").outputMode("append")
         .option("path", dead_letter_path).option("checkpointLocation", f"{checkpoints}/dead_letters")
     )
-    kept = start_upsert(metric(clean_stream(log)), url, "live_metrics", keys, f"{checkpoints}/metrics", trigger, properties=properties)
-    return kept, _trigger(rejected, trigger).start()
+    upserts = start_upsert(metric(clean_stream(log)), url, "live_metrics", keys, f"{checkpoints}/metrics", trigger, properties=properties)
+    return upserts, with_trigger(rejected, trigger).start()
 
 
 def quality_report_stream(log: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -221,7 +221,7 @@ def ranked_closed_windows(
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` for append-mode product activity: ranks each closed window, upserts the ranks."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with _kept(batch) as rows:
+        with kept(batch) as rows:
             if not rows.isEmpty():
                 ranks = ranking.top_products(rows, event_type, k)
                 results.upsert(ranks, url, table, ["window_start", "rank"], None, query_of(rows), batch_id)
@@ -237,7 +237,7 @@ def trending_from_table(
     against the stored counts of the window before it.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with _kept(batch) as rows:
+        with kept(batch) as rows:
             if rows.isEmpty():
                 return
             results.upsert(rows, url, counts_table, ["window_start", "term"])
