@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.config import run_folder
+from eventide.functions.time import utc_day
 from eventide.operators import ingest, metrics, ranking, sessions
 from eventide.plans import batch
-from eventide.sources import archive, events, results
+from eventide.schema import ENVELOPE_COLUMNS
+from eventide.sources import archive, events, keyed, results
 from eventide.sources.tables import read_dead_letters, read_event_archive, read_raw_events, stage
 
 
@@ -103,6 +106,39 @@ def dead_letter_settlement(spark: SparkSession, tables: str) -> DataFrame:
     return settle_dead_letters(read_dead_letters(spark, tables), f"{run}/clean_events", f"{run}/quarantine")
 
 
+def count_once(log: DataFrame, folder: str, writer: str, batch_id: int) -> None:
+    """Adds a batch of log records to the hourly activity stored below ``folder``, each event once for all time.
+
+    An event counts unless its id was in an earlier batch, however long ago; being late is no reason to drop it. Table
+    ``activity`` gets the sums of the new events alone; table ``seen`` keeps the ids. A batch that is delivered again,
+    also after it failed half-way, changes nothing: the ids are stored only after the sums.
+    """
+    seen = f"{folder}/seen"
+    events = ingest.clean(log, columns=ACTIVITY_COLUMNS)
+    if keyed.exists(log.sparkSession, seen):
+        events = events.join(keyed.read(log.sparkSession, seen), "event_id", "left_anti")
+    new = stage(events, "count_once")
+    keyed.add(metrics.item_activity(new), f"{folder}/activity", ["window_start", "window_end", "event_type", "item"], writer, batch_id)
+    keyed.upsert(new.select("event_id"), seen, ["event_id"], writer, batch_id)
+
+
+# What the hourly activity needs of an event.
+ACTIVITY_COLUMNS = ["event_id", "event_time", "event_type", "product_id", "page_type", "query", "price", "results_count", "engagement_ms"]
+
+
+def settled_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly activity of products, search terms and pages, kept exact while the archive, each day of the log and the dead letters come in."""
+    folder, live = run_folder(spark, "settled_metrics"), read_raw_events(spark, tables)
+    day = utc_day("timestamp")
+    days = [r.day for r in live.select(day.alias("day")).distinct().orderBy("day").collect()]
+    batches = [read_event_archive(spark, tables).select(*ENVELOPE_COLUMNS)]
+    starts = [datetime.combine(d, time(), timezone.utc) for d in days]
+    batches += [live.where((F.col("timestamp") >= F.lit(s)) & (F.col("timestamp") < F.lit(s + timedelta(days=1)))) for s in starts]
+    for n, log in enumerate([*batches, archive.dead_letters_as_log(read_dead_letters(spark, tables))]):
+        count_once(log, folder, "settled_metrics", n)
+    return keyed.read(spark, f"{folder}/activity")
+
+
 def refresh_dashboards(
     spark: SparkSession,
     raw: DataFrame,
