@@ -1,16 +1,15 @@
 """Sharding: a weighted hash tree of regions, racks and shards.
 
-A document descends the tree. At each level every child draws a number from the
-hash of the document's key and the child's name, scaled by the child's weight, and
-the lowest draw wins. A child's draw does not depend on its siblings, so a change of
-weights moves documents only into or out of the subtrees whose weights changed. A
-new shard that opens a region of its own takes documents only into itself.
+A document descends the tree. At each level the branch with the lowest draw wins. A shard draws
+from the hash of the document's key and its own name, scaled by its weight; a branch draws
+the lowest number below it, which is what one draw at the branch's whole weight would be. So a change of
+weights moves documents only into or out of the subtrees whose weights changed, and
+a new shard, wherever it opens, takes documents only into itself.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,48 +33,26 @@ def shard_tree(shards: int, per_rack: int = 4, racks_per_region: int = 2) -> lis
     return [Shard(f"region-{r // racks_per_region}", f"rack-{r}", n) for n, r in enumerate(racks)]
 
 
-def with_new_region(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
-    """The tree with one more shard, alone in a new region."""
-    number = max(s.number for s in tree) + 1
-    return [*tree, Shard(f"region-of-{number}", f"rack-of-{number}", number, weight)]
-
-
-def _winner(key: Column, weights: dict[str, float]) -> Column:
-    """The name with the lowest exponential draw at its weight."""
-    if len(weights) == 1:
-        return F.lit(next(iter(weights)))
-    draws = [
-        F.struct((-F.log(unit_draw(key, F.lit(name))) / F.lit(float(weight))).alias("draw"), F.lit(name).alias("name"))
-        for name, weight in weights.items()
-    ]
-    return F.array_min(F.array(*draws))["name"]
-
-
-def _weights(shards: list[Shard], level: str) -> dict[str, float]:
-    total: dict[str, float] = {}
+def _branches(shards: list[Shard], level: str) -> dict[str, list[Shard]]:
+    below: dict[str, list[Shard]] = {}
     for s in shards:
-        name = str(getattr(s, level))
-        total[name] = total.get(name, 0.0) + s.weight
-    return total
+        below.setdefault(getattr(s, level), []).append(s)
+    return below
 
 
-def _below(parent: str, choices: dict[str, Column]) -> Column:
-    """The choice that belongs to the parent's name."""
-    return reduce(lambda chain, x: chain.when(F.col(parent) == x[0], x[1]), choices.items(), F.when(F.lit(False), F.lit("")))
+def _lowest(hashed: Column, shards: list[Shard], levels: tuple[str, ...] = ("region", "rack")) -> Column:
+    """The lowest draw below a branch, with the shard that made it."""
+    if levels:
+        draws = [_lowest(hashed, below, levels[1:]) for below in _branches(shards, levels[0]).values()]
+    else:
+        draw = lambda s: -F.log(unit_draw(hashed, F.lit(s.number))) / F.lit(float(s.weight))
+        draws = [F.struct(draw(s).alias("draw"), F.lit(s.number).alias("number")) for s in shards]
+    return F.array_min(F.array(*draws))
 
 
 def with_shard(docs: DataFrame, tree: list[Shard], key: str = "doc_id", name: str = "shard") -> DataFrame:
     """Adds the shard number that ``key`` and the tree decide. Null keys share one shard."""
-    live = [s for s in tree if s.weight > 0]
-    hashed = F.xxhash64(key)
-    regions = {r: [s for s in live if s.region == r] for r in _weights(live, "region")}
-    racks = {k: [s for s in live if s.rack == k] for k in _weights(live, "rack")}
-    return (
-        docs.withColumn("_region", _winner(hashed, _weights(live, "region")))
-        .withColumn("_rack", _below("_region", {r: _winner(hashed, _weights(own, "rack")) for r, own in regions.items()}))
-        .withColumn(name, _below("_rack", {k: _winner(hashed, _weights(own, "number")) for k, own in racks.items()}).cast("int"))
-        .drop("_region", "_rack")
-    )
+    return docs.withColumn(name, _lowest(F.xxhash64(key), [s for s in tree if s.weight > 0])["number"])
 
 
 def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -90,13 +67,12 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     added = ["size", "text_crc32", "law", "shard", "slot", "grown_shard"]
     kept = [c for c in docs.columns if c.lower() not in added]
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    tree = shard_tree(shards)
     rows = docs.select(
         *kept,
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = with_shard(with_shard(rows, tree), with_new_region(tree), name="grown_shard")
+    placed = with_shard(with_shard(rows, shard_tree(shards)), shard_tree(shards + 1), name="grown_shard")
     slots = number_rows(placed, "shard", ["doc_id", "text_crc32", "size"], "slot")
     return slots.select(*kept, *added)

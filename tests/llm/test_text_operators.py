@@ -164,6 +164,22 @@ def test_weight_changes_move_rows_only_through_the_changed_subtree(spark):
     assert moved.where("shard between 4 and 7 and after between 4 and 7").count() == 0
 
 
+def test_every_new_shard_takes_documents_only_into_itself(spark):
+    table = spark.range(3000).withColumnRenamed("id", "doc_id")
+    placed = table
+    for shards in range(1, 42):
+        placed = sharding.with_shard(placed, sharding.shard_tree(shards), name=f"in{shards}")
+    rows = placed.collect()
+    for before, after in ((n, n + 1) for n in range(1, 41)):
+        moved = [r for r in rows if r[before] != r[after]]
+        assert moved and {r[after] for r in moved} == {before}
+        assert len(moved) == pytest.approx(3000 / after, rel=0.4, abs=30)
+    texts = table.withColumn("text", F.lit("x"))
+    for shards in (5, 16, 17):
+        grown = {r.doc_id: r.grown_shard for r in sharding.assign_shards(texts, shards).collect()}
+        assert grown == {r.doc_id: r[shards + 1] for r in rows}
+
+
 def test_mixing_reaches_the_target_shares(spark, docs, empty):
     many = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") % 3 == 0, "big").when(F.col("id") % 3 == 1, "mid").alias("source"), F.lit(0).alias("copy"))
     mixed = mixing.mix_sources(many, {"big": 0.6, "*": 0.4}, epochs=2.0)
