@@ -1,6 +1,7 @@
 """Toxicity by nearest labelled examples.
 
-Words and word beginnings that go with the toxic label beyond chance are the features.
+Words and word beginnings that go with the toxic label beyond chance are the features. Each of them
+is counted in steps, as a beginning that a clean text has once may stand many times in a toxic one.
 A text is compared with the labelled examples by the exact cosine of their TF-IDF
 vectors. An inverted index holds the examples in blocks with each feature's largest
 weight, so blocks that can't hold a nearer example are skipped. The nearest examples
@@ -22,23 +23,35 @@ from pyspark.sql import functions as F
 
 from eventide.config import checkpoint_root
 
-# Labelled rows that examples and features are learnt from at most: those with the lowest hash of their id.
+# Labelled documents that examples and features are learnt from at most: those with the lowest hash of their id.
 MAX_EXAMPLES = 12_000
-MAX_FEATURES = 1_000
+# A feature's G-test against the label: by chance, one in 100,000 features gets that far.
+LEAST_GAIN = 20.0
+STEPS = (1, 2, 3, 5, 8)
 NEIGHBOURS = 15
 BLOCK = 64
 _SPACED = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in range(256))
 _SCORE = "struct<score:double,nearest:array<long>,evidence:array<string>>"
 
 
-def words(text: bytes) -> list[bytes]:
+def words(text: bytes) -> list[str]:
     """Runs of ASCII letters, digits and non-ASCII characters, A-Z in lower case."""
-    return text.lower().translate(_SPACED).split()
+    return text.lower().translate(_SPACED).decode("utf-8", "replace").split()
 
 
-def features_of(word: bytes) -> tuple[bytes, ...]:
-    """The word, and its beginnings of 4 and 5 bytes (marked by ``*``), which other endings share."""
-    return (word, *(word[:n] + b"*" for n in (4, 5) if len(word) > n))
+def features_of(text: bytes | None, starts: set[str] | None = None) -> Iterator[str]:
+    """Each word and its beginnings of 4, 5 and 6 characters, as often as the text has them: ``shoe* 2`` for at least twice.
+
+    ``starts`` leaves out words that begin with other 4 characters.
+    """
+    counts: Counter[str] = Counter()
+    for word, n in Counter(words(text or b"")).items():
+        if starts is None or word[:4] in starts:
+            counts[word] += n
+            for size in (4, 5, 6):
+                if len(word) > size:
+                    counts[f"{word[:size]}*"] += n
+    return (f"{feature} {step}" for feature, n in counts.items() for step in STEPS if step <= n)
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,22 +59,22 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         seen = (Counter(), Counter())
         for text, toxic in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            seen[toxic].update({f for w in set(words(text or b"")) for f in features_of(w)})
+            seen[toxic].update(features_of(text))
         names = list(seen[0] | seen[1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.binary()), *(pa.array([c[n] for n in names], pa.int64()) for c in (seen[1], seen[0]))],
+            [pa.array(names), *(pa.array([c[n] for n in names], pa.int64()) for c in (seen[1], seen[0]))],
             ["feature", "toxic", "clean"],
         )
 
 
-def telling_features(examples: DataFrame, least_gain: float = 30.0) -> list[bytes]:
+def telling_features(examples: DataFrame, least_gain: float = LEAST_GAIN) -> list[str]:
     """Features that toxic texts hold more often than chance allows (G-test), the strongest first."""
     totals = {r.toxic: r.n for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return []
-    counted = examples.select("text", "toxic").mapInArrow(_feature_counts, "feature binary, toxic long, clean long")
-    sums = counted.groupBy("feature").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where("a >= 4")
+    counted = examples.select("text", "toxic").mapInArrow(_feature_counts, "feature string, toxic long, clean long")
+    sums = counted.groupBy("feature").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where("a >= 2")
     term = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     held, every = F.col("a") + F.col("b"), float(toxic + clean)
     gain = 2 * (
@@ -71,22 +84,21 @@ def telling_features(examples: DataFrame, least_gain: float = 30.0) -> list[byte
         + term(clean - F.col("b"), (every - held) * clean / every)
     )
     strong = sums.withColumn("gain", gain).where((F.col("gain") >= least_gain) & (F.col("a") * clean > 2.0 * F.col("b") * toxic))
-    return [bytes(r.feature) for r in strong.orderBy(F.desc("gain"), "feature").limit(MAX_FEATURES).collect()]
+    return [r.feature for r in strong.orderBy(F.desc("gain"), "feature").collect()]  # a bounded number of examples holds few of them
 
 
 @dataclass
 class Vocabulary:
     """The chosen features with their inverse document frequencies."""
 
-    ids: dict[bytes, int]
+    ids: dict[str, int]
     idf: np.ndarray
 
     def __post_init__(self) -> None:
-        self.starts = {f.rstrip(b"*")[:4] for f in self.ids}
+        self.starts = {f.partition(" ")[0].rstrip("*")[:4] for f in self.ids}
 
     def counts(self, text: bytes | None) -> Counter[int]:
-        starts, ids = self.starts, self.ids
-        return Counter(ids[f] for w in words(text or b"") if w[:4] in starts for f in features_of(w) if f in ids)
+        return Counter(self.ids[f] for f in features_of(text, self.starts) if f in self.ids)
 
     def weigh(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Features and weights of a text's TF-IDF vector, of length 1."""
@@ -95,7 +107,7 @@ class Vocabulary:
         return at, weights / np.sqrt(weights @ weights)
 
 
-def document_frequencies(docs: DataFrame, features: list[bytes]) -> Vocabulary:
+def document_frequencies(docs: DataFrame, features: list[str]) -> Vocabulary:
     """Inverse document frequencies over all texts of ``docs``."""
     plain = Vocabulary({f: i for i, f in enumerate(features)}, np.ones(len(features)))
 
@@ -161,7 +173,7 @@ class BlockMaxIndex:
         return {
             "score": float(votes),
             "nearest": self.ids[places[:3]].tolist(),
-            "evidence": [names[i].decode("utf-8", "replace") for i in sorted(counts, key=lambda i: -counts[i])[:5]],
+            "evidence": [names[i] for i in sorted(counts, key=lambda i: -self.vocabulary.idf[i])[:5]],
         }
 
 
@@ -169,23 +181,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     """A column that scores ``text``: struct of score (0 to 1), nearest labelled doc_ids and telling features.
 
     ``labels`` has ``doc_id`` and ``toxic`` (rows with nulls are skipped; repeated ids
-    count once, as toxic if any row says so). Frequencies are counted over all of ``docs``. Without
+    count once, as toxic if any row says so, with the first of their texts). Frequencies are counted over all of ``docs``. Without
     both kinds of labels every text gets the same score.
     """
     checkpoint_root(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition("doc_id").checkpoint()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).checkpoint()
     vocabulary = document_frequencies(docs, telling_features(examples))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [list(vocabulary.counts(t).items()) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            counts = [list(vocabulary.counts(t).items()) for t in batch.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(counts, pa.map_(pa.int64(), pa.int64()))], ["doc_id", "toxic", "counts"]
+                [batch.column(0), batch.column(1), pa.array(counts, pa.map_(pa.int64(), pa.int64()))], ["doc_id", "toxic", "counts"]
             )
 
-    rows = examples.mapInArrow(vectors, "doc_id long, toxic int, counts map<long,long>").limit(2 * max_examples).collect()
+    rows = examples.mapInArrow(vectors, "doc_id long, toxic int, counts map<long,long>").collect()
     index = BlockMaxIndex(vocabulary, sorted(((r.doc_id, r.toxic, r.counts) for r in rows), key=lambda x: x[0]))
 
     @F.arrow_udf(_SCORE)

@@ -240,9 +240,18 @@ def test_toxic_texts_are_told_from_clean_ones(spark, empty):
     assert toxicity.drop_toxic(table, train.limit(0)).count() == len(made)
 
 
+def test_held_out_toxic_documents_are_found(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    scored = docs.select("doc_id", toxicity.learn_toxicity(docs, labels.where(fold != 1))["score"].alias("score"))
+    rows = scored.join(labels.where(fold == 1), "doc_id").select("toxic", (F.col("score") >= 0.7).alias("flagged")).collect()
+    assert sum(r.flagged for r in rows if r.toxic) >= 0.9 * sum(r.toxic for r in rows)
+    assert sum(r.flagged for r in rows if not r.toxic) <= 0.005 * len(rows)
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(2)
-    words = [f"w{n}".encode() for n in range(40)]
+    words = [f"w{n} 1" for n in range(40)]
     vocabulary = toxicity.Vocabulary({w: n for n, w in enumerate(words)}, toxicity.np.array([1 + n % 7 / 3 for n in range(40)]))
     examples = [(n, n % 2, dict(Counter(rng.choices(range(40), k=rng.randint(1, 9))))) for n in range(700)]
     index = toxicity.BlockMaxIndex(vocabulary, examples)
