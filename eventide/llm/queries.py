@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from eventide.llm import decontamination, embeddings, mixing, repeated_lines, repeated_text, sharding, simhash, toxicity, url_filters
 from eventide.llm.common import read_table
 
-# Target shares of the text by source: the largest source is held down, all others fill the rest.
-SOURCE_WEIGHTS = {"src0": 0.2, mixing.REST: 0.8}
 TOXIC_FROM = 0.7
 
 
@@ -62,7 +60,7 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated so that the sources fill their target shares, in random order."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    return mixing.mix_sources(read_table(spark, folder, "documents"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,12 +189,21 @@ def test_mixing_reaches_the_target_shares(spark, docs, empty):
     assert mixing.mix_sources(docs, {"b": 1.0}).where("source != 'b'").count() == 0
     assert sorted(mixing.mix_sources(docs, {"*": 1.0}).collect(), key=str) == sorted(mixing.mix_sources(docs, {"*": 1.0}).collect(), key=str)
     assert mixing.mix_sources(empty, {"*": 1.0}).count() == 0
-    for mean in (0.0, 0.3, 4.0, 900.0):
-        steps = mixing.poisson_steps(mean)
+    means = spark.createDataFrame([(m,) for m in (0.0, 0.3, 4.0, 900.0)], "mean double")
+    for mean, steps in means.select("mean", mixing.poisson_steps(F.col("mean"))).collect():
         assert steps[-1] == pytest.approx(1, abs=1e-9)
         assert sum(1 - s for s in steps) == pytest.approx(mean, rel=1e-6, abs=1e-9)
 
 
+def test_large_sources_are_held_down(spark):
+    source = F.when(F.col("id") < 32_000, "large").when(F.col("id") < 40_000, "small")  # and null, as large as small
+    many = spark.range(48_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), source.alias("source"), F.lit("x").alias("label"))
+    mixed = mixing.mix_sources(many)
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert mixed.columns == [*many.columns, "copy"]
+    assert [counts[s] for s in ("large", "small", None)] == pytest.approx([24_000, 12_000, 12_000], rel=0.03)
+
+
 def test_urls(spark):
     urls = {
         "HTTP://Www.Example.NET/en/x?q=/": ("www.example.net", "/en/x", "example.net/en/", "allow"),
