@@ -21,6 +21,8 @@ DEFAULT_RULES = [
     ("allow", "org", "/fr/"),
 ]
 _LEVELS = ("host", "domain", "suffix", "everything")
+# Second labels under which countries register names, as in co.uk or com.au.
+SHARED_SECOND_LABELS = ["ac", "co", "com", "edu", "gov", "net", "org"]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -61,6 +63,14 @@ def _strength(parents: DataFrame) -> Column:
     return 1 / alike - 1
 
 
+def domain_parts(host: Column | str) -> tuple[Column, Column]:
+    """The registered domain of a host, and its suffix: ``shop.example.co.uk`` gives ``example.co.uk`` and ``co.uk``."""
+    names = F.split(host, r"\.")
+    shared = (F.length(F.element_at(names, -1)) == 2) & F.try_element_at(names, F.lit(-2)).isin(SHARED_SECOND_LABELS)
+    ending = lambda n: F.array_join(F.slice(names, -F.least(F.size(names), n), n), ".")
+    return tuple(F.when(shared, ending(F.lit(n + 1))).otherwise(ending(F.lit(n))) for n in (2, 1))
+
+
 def host_reputation(hosts: DataFrame, outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
     """For each host: labelled pages, its expected share of bad pages and that share's lower bound.
 
@@ -69,12 +79,12 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, deviations: float = 1
     below its mean.
     """
     labelled = hosts.join(outcomes.groupBy("page_id").agg(F.max("bad").alias("bad")), "page_id", "left")
-    names = F.split("host", r"\.")
+    domain, suffix = domain_parts("host")
     host = (
         labelled.groupBy("host")
         .agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-        .withColumn("domain", F.array_join(F.slice(names, -F.least(F.size(names), F.lit(2)), 2), "."))
-        .withColumn("suffix", F.element_at(names, -1))
+        .withColumn("domain", domain)
+        .withColumn("suffix", suffix)
         .withColumn("everything", F.lit(""))
     )
     domain = _rolled_up(host, 0)

@@ -204,6 +204,13 @@ def test_large_sources_are_held_down(spark):
     assert [counts[s] for s in ("large", "small", None)] == pytest.approx([24_000, 12_000, 12_000], rel=0.03)
 
 
+def test_registered_domains(spark):
+    hosts = {"a.b.example.com": ("example.com", "com"), "shop.example.co.uk": ("example.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
+             "x.com.de.org": ("de.org", "org"), "localhost": ("localhost", "localhost"), "": ("", ""), "www.t.co": ("t.co", "co")}
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r[0]: tuple(r[1:]) for r in table.select("host", *url_filters.domain_parts("host")).collect()} == hosts
+
+
 def test_urls(spark):
     urls = {
         "HTTP://Www.Example.NET/en/x?q=/": ("www.example.net", "/en/x", "example.net/en/", "allow"),
