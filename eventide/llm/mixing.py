@@ -16,11 +16,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import unit_draw
+from eventide.config import checkpoint_root
+from eventide.llm.common import salted_join, unit_draw
 
 # Label of all sources that have no weight of their own.
 REST = "*"
 TEMPER = 0.5
+# Sources whose rates, about 400 bytes each, are sent to every task.
+MOST_SENT = 20_000
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, epochs: float = 1.0, temper: float = TEMPER) -> DataFrame:
@@ -73,12 +76,16 @@ def mix_sources(
     is replaced). Rows that repeat a doc_id are repeated equally often. An empty table
     stays empty.
     """
+    checkpoint_root(docs.sparkSession)
     columns = [c for c in docs.columns if c.lower() != "copy"]
     steps = repetition_rates(docs, weights, epochs, temper).select("label", poisson_steps(F.col("rate")).alias("steps"))
     rows = docs.select(F.struct(*columns).alias("doc"), _label(weights).alias("label"), unit_draw("doc_id", F.lit(seed)).alias("draw"))
     copies = F.size(F.filter("steps", lambda below: below <= F.col("draw")))
+    steps = steps.checkpoint()
+    # A few sources are sent to every task, so that texts stay where they are; many are met by salted keys.
+    joined = rows.join(F.broadcast(steps), "label") if steps.count() <= MOST_SENT else salted_join(rows, steps, "label", "draw")
     return (
-        rows.join(steps, "label")
+        joined
         .select("doc", copies.alias("copies"))
         .where("copies > 0")
         .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))

@@ -195,7 +195,9 @@ def test_mixing_reaches_the_target_shares(spark, docs, empty):
         assert sum(1 - s for s in steps) == pytest.approx(mean, rel=1e-6, abs=1e-9)
 
 
-def test_large_sources_are_held_down(spark):
+@pytest.mark.parametrize("most_sent", [mixing.MOST_SENT, 1])
+def test_large_sources_are_held_down(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(mixing, "MOST_SENT", most_sent)
     source = F.when(F.col("id") < 32_000, "large").when(F.col("id") < 40_000, "small")  # and null, as large as small
     many = spark.range(48_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), source.alias("source"), F.lit("x").alias("label"))
     mixed = mixing.mix_sources(many)
