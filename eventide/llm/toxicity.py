@@ -45,12 +45,11 @@ def features_of(text: bytes | None, starts: set[str] | None = None) -> Iterator[
     ``starts`` leaves out words that begin with other 4 characters.
     """
     counts: Counter[str] = Counter()
-    for word, n in Counter(words(text or b"")).items():
-        if starts is None or word[:4] in starts:
-            counts[word] += n
-            for size in (4, 5, 6):
-                if len(word) > size:
-                    counts[f"{word[:size]}*"] += n
+    for word, n in Counter([w for w in words(text or b"") if starts is None or w[:4] in starts]).items():
+        counts[word] += n
+        for size in (4, 5, 6):
+            if len(word) > size:
+                counts[f"{word[:size]}*"] += n
     return (f"{feature} {step}" for feature, n in counts.items() for step in STEPS if step <= n)
 
 
