@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import os
 
-from eventide.config import CLEAN_TOPIC, RAW_TOPIC, builder
+from eventide.config import CLEAN_TOPIC, RAW_TOPIC, TRIGGER_INTERVAL, builder
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -38,6 +38,16 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("tables")
     refresh.add_argument("--url", help="JDBC URL of a database, or a shared folder (default: a new one below the checkpoint folder)")
 
+    refresh.add_argument("--user", help="user of the database; its password is read from the variable RESULTS_PASSWORD")
+
+    stream = sub.add_parser("stream", help="archive the log, clean it, or keep page dwell current, until stopped")
+    stream.add_argument("job", choices=["archive", "clean", "dwell"])
+    stream.add_argument("output", help="shared folder for what the job writes")
+    stream.add_argument("--brokers", required=True)
+    stream.add_argument("--topic", default=RAW_TOPIC)
+    stream.add_argument("--starting-offsets", default="latest")
+    stream.add_argument("--checkpoint", required=True)
+
     counts = sub.add_parser("stream-counts", help="the streaming count per minute and event type")
     counts.add_argument("--brokers", required=True)
     counts.add_argument("--topic", default=RAW_TOPIC)
@@ -68,6 +78,7 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = builder(f"eventide-{args.command}").getOrCreate()
+    login = {"user": args.user, "password": os.environ["RESULTS_PASSWORD"]} if getattr(args, "user", None) else None
 
     if args.command == "run":
         from eventide.plans import batch
@@ -88,7 +99,19 @@ def main(argv: list[str] | None = None) -> None:
 
         work = run_folder(spark, "dashboard_refresh")
         url = args.url or f"{work}/results"
-        plans_refresh.refresh_dashboards(spark, read_raw_events(spark, args.tables), url, work).show(truncate=False)
+        plans_refresh.refresh_dashboards(spark, read_raw_events(spark, args.tables), url, work, properties=login).show(truncate=False)
+    elif args.command == "stream":
+        from eventide.sources import archive, log
+        from eventide.streaming import dwell, jobs
+
+        records = log.read_log(spark, args.brokers, args.topic, args.starting_offsets)
+        if args.job == "archive":
+            archive.start_archive(records, args.output, args.checkpoint, {"processingTime": TRIGGER_INTERVAL})
+        elif args.job == "clean":
+            jobs.start_clean_events(records, f"{args.output}/valid", f"{args.output}/dead_letters", args.checkpoint)
+        else:
+            dwell.start_live_dwell(jobs.clean_stream(records), args.output, args.checkpoint)
+        spark.streams.awaitAnyTermination()
     elif args.command == "stream-counts":
         from eventide.sources.log import read_log
         from eventide.streaming import jobs
@@ -117,7 +140,6 @@ def main(argv: list[str] | None = None) -> None:
                 parser.error("--resume-from needs --partitions")
             start = starting_offsets_json(read_committed_offsets(spark, args.resume_from), args.partitions, args.topic)
         log = read_log(spark, args.brokers, args.topic, start)
-        login = {"user": args.user, "password": os.environ["RESULTS_PASSWORD"]} if args.user else None
         jobs.start_live_metrics(log, args.results, args.dead_letters, args.checkpoint, properties=login)
         spark.streams.awaitAnyTermination()
 

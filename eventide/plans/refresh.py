@@ -145,18 +145,19 @@ def refresh_dashboards(
     url: str,
     work: str,
     tables: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] | None = None,
+    properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Cleans ``raw`` once, then upserts every dashboard table from the clean events.
 
     The clean events are stored once below ``work``, beside the dead letters, so
     each metric scans only the columns it needs instead of re-parsing the log.
-    Returns one row per table with its row count after the refresh.
+    Returns one row per table with its row count after the refresh. ``properties`` hold a database's user and password.
     """
     clean = store_log(raw, work)
     counts = []
     for name, (metric, keys) in (tables or DASHBOARD_TABLES).items():
-        results.upsert(metric(clean), url, name, keys)
-        counts.append(results.read_table(spark, url, name).agg(F.count(F.lit(1)).alias("rows"))
+        results.upsert(metric(clean), url, name, keys, properties)
+        counts.append(results.read_table(spark, url, name, properties).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table"), "rows"))
     out = counts[0]
     for c in counts[1:]:

@@ -4,7 +4,7 @@ import pytest
 
 from eventide.__main__ import main
 from eventide.config import run_folder
-from eventide.plans import batch
+from eventide.plans import batch, streams
 from eventide.sources import events, log
 from eventide.streaming import jobs
 
@@ -57,3 +57,18 @@ def test_live_metrics_resume_where_a_consumer_stopped(spark, data_dir, monkeypat
           "--user", "shop", "--dead-letters", "/rejected", "--checkpoint", "/state"])
     assert asked[0][:2] == ("b:1", "shop.events.raw") and '"6": -2' in asked[0][2]
     assert started == [(("jdbc:postgresql://db/shop", "/rejected", "/state"), {"properties": {"user": "shop", "password": "made-up-for-this-test"}})]
+
+
+@pytest.mark.parametrize(("job", "written"), [("archive", "."), ("clean", "valid"), ("dwell", "page_dwell/parts")])
+def test_streaming_jobs_start_from_the_command_line(spark, data_dir, monkeypatch, job, written):
+    run = run_folder(spark, "test_cli")
+    monkeypatch.setattr(log, "read_log", lambda *_: streams.log_stream(spark, f"{data_dir}/sf0.001"))
+
+    def finish(manager):
+        for query in manager.active:
+            query.processAllAvailable()
+            query.stop()
+
+    monkeypatch.setattr(type(spark.streams), "awaitAnyTermination", finish)
+    main(["stream", job, f"{run}/out", "--brokers", "b:1", "--checkpoint", f"{run}/state"])
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/out/{written}").count() > 700
