@@ -1,10 +1,10 @@
 """Operators that follow the log's append order: repeats, first copies and lateness.
 
 Log order is ``(ingest_time, partition, offset)``. A global running value in
-that order would need one task; here it is split into ingest-time buckets:
-each bucket's maximum is an aggregate, the prefix over buckets is a window
-over the (few) bucket rows, and only the running value inside a bucket is a
-sorted window, partitioned by bucket.
+that order would need one task; here the log is cut into ranges of about equally
+many rows: each range's maximum is an aggregate, the prefix over ranges is a window
+over one row for each, and only the running value inside a range is a
+sorted window, partitioned by range.
 """
 
 from __future__ import annotations
@@ -19,36 +19,41 @@ from eventide.operators.metrics import HOUR, seconds_between, windowed
 from eventide.sources.tables import stage
 
 
-def _bucket(length_s: int) -> F.Column:
-    return F.floor(F.unix_micros("ingest_time") / F.lit(length_s * 1_000_000)).alias("bucket")
+def in_ranges(rows: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Adds ``log_range``: the number of the stretch of the log that a row lies in.
+
+    Stretches follow each other in log order and hold about equally many rows, however uneven the traffic is. There are
+    as many as shuffle partitions unless ``ranges`` says otherwise. Staged, because a second run may cut elsewhere.
+    """
+    cut = rows.repartitionByRange(ranges, *LOG_ORDER) if ranges else rows.repartitionByRange(*LOG_ORDER)
+    return stage(cut.withColumn("log_range", F.spark_partition_id()), "log_ranges")
 
 
-def with_watermark_before(valid: DataFrame, delay: str = WATERMARK_DELAY, bucket_s: int = 60) -> DataFrame:
-    """Adds ``watermark``: the largest ``event_time`` strictly earlier in log order, minus ``delay``.
+def with_watermark_before(ranged: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Adds ``watermark``: the largest ``event_time`` strictly earlier in log order, minus ``delay``, to rows of ``in_ranges``.
 
     Null for the first record. This is the watermark an event-time stream
     would hold if it advanced after every record.
     """
-    rows = valid.withColumn("bucket", _bucket(bucket_s))
-    per_bucket = rows.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("bucket", F.max("bucket_max").over(before).alias("prior_max"))
-    inside = Window.partitionBy("bucket").orderBy(*LOG_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    running = rows.withColumn("inner_max", F.max("event_time").over(inside))
-    out = running.join(prefix, "bucket", "left")
+    per_range = ranged.groupBy("log_range").agg(F.max("event_time").alias("range_max"))
+    before = Window.orderBy("log_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select("log_range", F.max("range_max").over(before).alias("prior_max"))
+    inside = Window.partitionBy("log_range").orderBy(*LOG_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    running = ranged.withColumn("inner_max", F.max("event_time").over(inside))
+    out = running.join(prefix, "log_range", "left")
     latest = F.greatest("prior_max", "inner_max")
     return out.withColumn("watermark", latest - F.expr(f"INTERVAL {delay}")).drop(
-        "bucket", "prior_max", "inner_max"
+        "log_range", "prior_max", "inner_max"
     )
 
 
-def late_events(valid: DataFrame, delay: str = WATERMARK_DELAY, window: str = "1 minute") -> DataFrame:
+def late_events(valid: DataFrame, delay: str = WATERMARK_DELAY, window: str = "1 minute", ranges: int | None = None) -> DataFrame:
     """Valid records whose ``window`` ends at or before the watermark left by earlier records.
 
-    The columns it needs are staged once: the watermark is worked out from two readings of them.
+    The columns it needs are staged first, so that looking for the bounds of the ranges doesn't parse the log again.
     """
     narrow = stage(valid.select("partition", "offset", "event_id", "event_time", "ingest_time"), "late_events")
-    marked = with_watermark_before(narrow, delay)
+    marked = with_watermark_before(in_ranges(narrow, ranges), delay)
     window_end = F.window("event_time", window).end
     late = marked.where(window_end <= F.col("watermark"))
     return late.select(

@@ -20,16 +20,22 @@ def resume_positions(commits: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
     return rows.groupBy("partition").agg(F.max_by("next_offset", "batch_id").alias("start"))
 
 
+def _starts(commits: DataFrame, topic: str) -> dict[int, int]:
+    """The resume positions by partition: one small row for each partition of the topic."""
+    return {r["partition"]: r["start"] for r in resume_positions(commits, topic).collect()}
+
+
 def resume(log: DataFrame, commits: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
     """Records of ``topic`` at or above their partition's resume position.
 
-    A partition without a commit starts at its first record. The positions
-    table has one row per partition of the topic, a bound set by the topic's
-    configuration rather than by data volume, so it is broadcast.
+    A partition without a commit starts at its first record. The positions are collected, one for each partition of the
+    topic, and become plain conditions on partition and offset, so a stored log skips the row groups that lie below them.
     """
-    starts = F.broadcast(resume_positions(commits, topic))
-    rows = log.where(F.col("topic") == topic).join(starts, "partition", "left")
-    return rows.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).select(*ENVELOPE_COLUMNS)
+    starts = _starts(commits, topic)
+    waiting = ~F.col("partition").isin(*starts)
+    for partition, start in sorted(starts.items()):
+        waiting = waiting | ((F.col("partition") == partition) & (F.col("offset") >= start))
+    return log.where((F.col("topic") == topic) & waiting).select(*ENVELOPE_COLUMNS)
 
 
 def starting_offsets_json(commits: DataFrame, partitions: int, topic: str = RAW_TOPIC) -> str:
@@ -38,7 +44,7 @@ def starting_offsets_json(commits: DataFrame, partitions: int, topic: str = RAW_
     The source needs each of the topic's ``partitions``; those without a commit start at the
     earliest offset (-2). Collects one row per partition of the topic.
     """
-    starts = {r["partition"]: r["start"] for r in resume_positions(commits, topic).collect()}
+    starts = _starts(commits, topic)
     return json.dumps({topic: {str(p): starts.get(p, -2) for p in sorted({*range(partitions), *starts})}})
 
 
