@@ -22,6 +22,8 @@ from eventide.schema import (
     DOCUMENTED_FIELDS,
     EVENT_FIELD_NAMES,
     EVENT_TYPES,
+    EXTRA_COLUMN,
+    EXTRA_TYPE,
     NUMERIC_FIELDS,
     PAGE_TYPES,
     WIRE_SCHEMA,
@@ -218,14 +220,32 @@ def dead_letters(prepared: DataFrame) -> DataFrame:
     return rejected.select(*LETTER_COLUMNS)
 
 
-def sides(prepared: DataFrame) -> DataFrame:
-    """Each record as either an ``event`` (its clean columns) or a ``letter`` (its dead-letter columns); the other is null.
+def with_extra(prepared: DataFrame) -> DataFrame:
+    """Adds ``extra``: the members of each valid record's JSON object that are not documented, as variants by name.
+
+    Run it under ``config.repeated_names_allowed``: otherwise a record in which some inner object repeats a name gets null.
+    """
+    members = F.from_json(F.when(F.size("reasons") == 0, F.col("value_text")), EXTRA_TYPE)
+    return prepared.withColumn(EXTRA_COLUMN, F.map_filter(members, lambda name, _: ~name.isin(*DOCUMENTED_FIELDS)))
+
+
+def extra_member(name: str, path: str, dtype: str) -> Column:
+    """What lies at ``path`` of the undocumented member ``name``, if its JSON type is ``dtype`` (else null, without a cast).
+
+    ``string``, ``boolean``, or ``bigint`` for numbers without fraction and exponent.
+    """
+    value = F.try_variant_get(F.try_element_at(F.col(EXTRA_COLUMN), F.lit(name)), path, "variant")
+    return F.when(F.schema_of_variant(value) == dtype.upper(), F.try_variant_get(value, "$", dtype))
+
+
+def sides(prepared: DataFrame, columns: list[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Each record as either an ``event`` (its ``columns``) or a ``letter`` (its dead-letter columns); the other is null.
 
     To write both sides from one parse: events carry no original bytes, letters no parsed fields.
     """
     valid = F.size("reasons") == 0
     return prepared.select(
-        F.when(valid, F.struct(*CLEAN_COLUMNS)).alias("event"), F.when(~valid, F.struct(*LETTER_COLUMNS)).alias("letter")
+        F.when(valid, F.struct(*columns)).alias("event"), F.when(~valid, F.struct(*LETTER_COLUMNS)).alias("letter")
     )
 
 

@@ -13,10 +13,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.config import CLEAN_TOPIC
+from eventide.config import CLEAN_TOPIC, repeated_names_allowed
 from eventide.functions.time import parse_event_time, utc_day
 from eventide.operators import fields, ingest, journeys, log_order, metrics, ranking, sessions, users
-from eventide.schema import CORRUPT_COLUMN, ENVELOPE_COLUMNS
+from eventide.schema import CORRUPT_COLUMN, ENVELOPE_COLUMNS, EXTRA_COLUMN
 from eventide.sources import archive, offsets
 from eventide.sources.tables import (
     read_committed_offsets,
@@ -362,11 +362,13 @@ def backfill_counts(replayed: DataFrame) -> DataFrame:
 
 
 def split_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean events and the dead letters of a log that is parsed once."""
-    staged = stage(ingest.sides(ingest.prepare(raw)), "clean_log")
+    """The clean events, with their undocumented members as ``extra``, and the dead letters of a log that is parsed once."""
+    columns = [*ingest.CLEAN_COLUMNS, EXTRA_COLUMN]
+    with repeated_names_allowed(raw.sparkSession):
+        staged = stage(ingest.sides(ingest.with_extra(ingest.prepare(raw)), columns), "clean_log")
     valid = staged.where(F.col("event").isNotNull()).select("event.*")
     letters = staged.where(F.col("letter").isNotNull()).select("letter.*")
-    return ingest.deduplicate(valid).select(*ingest.CLEAN_COLUMNS), letters
+    return ingest.deduplicate(valid, columns=columns).select(*columns), letters
 
 
 def run_clean_job(spark: SparkSession, tables: str, valid_path: str, dead_letter_path: str) -> tuple[int, int]:

@@ -8,11 +8,11 @@ from datetime import datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.config import run_folder
+from eventide.config import repeated_names_allowed, run_folder
 from eventide.functions.time import utc_day
-from eventide.operators import ingest, metrics, ranking, sessions
+from eventide.operators import ingest, metrics, ranking, sessions, summaries
 from eventide.plans import batch
-from eventide.schema import ENVELOPE_COLUMNS
+from eventide.schema import ENVELOPE_COLUMNS, EXTRA_COLUMN
 from eventide.sources import archive, events, keyed, results
 from eventide.sources.tables import read_dead_letters, read_event_archive, read_raw_events, stage
 
@@ -75,6 +75,17 @@ def clean_events_table(spark: SparkSession, tables: str) -> DataFrame:
     return store_log(read_raw_events(spark, tables), run_folder(spark, "clean_events_table"))
 
 
+def read_new_field(spark: SparkSession, tables: str) -> DataFrame:
+    """The client's ``sdk``, which the event dictionary lacks, read from the stored events: no log record is parsed again."""
+    root = run_folder(spark, "read_new_field")
+    store_log(read_raw_events(spark, tables), root)
+    return events.read_events(spark, f"{root}/clean_events", extra=True).select(
+        "event_id",
+        ingest.extra_member("sdk", "$.name", "string").alias("sdk_name"),
+        ingest.extra_member("sdk", "$.build", "bigint").alias("sdk_build"),
+    )
+
+
 def settle_dead_letters(letters: DataFrame, events_root: str, quarantine: str) -> DataFrame:
     """Decides on every dead letter by the current rules and adds the readmitted ones to the events table.
 
@@ -83,14 +94,15 @@ def settle_dead_letters(letters: DataFrame, events_root: str, quarantine: str) -
     and the table lacks that id, else a ``repeat``. Run again, it adds nothing.
     """
     spark, position = letters.sparkSession, ["topic", "partition", "offset"]
-    judged = stage(
-        ingest.prepare(archive.dead_letters_as_log(letters)).select("topic", "key", "value", "reasons", *ingest.CLEAN_COLUMNS), "dead_letters"
-    )
+    stored = [*ingest.CLEAN_COLUMNS, EXTRA_COLUMN]
+    with repeated_names_allowed(spark):
+        records = ingest.with_extra(ingest.prepare(archive.dead_letters_as_log(letters)))
+        judged = stage(records.select("topic", "key", "value", "reasons", *stored), "dead_letters")
     valid, rejected = ingest.split_valid(judged)
     firsts = valid.groupBy("event_id").agg(F.min(F.struct("ingest_time", "partition", "offset", "topic")).alias("at"))
     new = firsts.join(events.read_events(spark, events_root).select("event_id"), "event_id", "left_anti")
     new = stage(new.select(*[F.col(f"at.{c}").alias(c) for c in position], F.lit(True).alias("is_new")), "dead_letters")
-    events.append_events(valid.join(new, position, "left_semi").select(*ingest.CLEAN_COLUMNS), events_root)
+    events.append_events(valid.join(new, position, "left_semi").select(*stored), events_root)
     rejected.select(*ingest.LETTER_COLUMNS).write.mode("overwrite").parquet(quarantine)
     counts = letters.groupBy(*[F.col(f"source_{c}").alias(c) for c in position]).agg(F.count(F.lit(1)).alias("letters"))
     outcome = F.when(F.size("reasons") > 0, "quarantined").when(F.col("is_new"), "readmitted").otherwise("repeat")
@@ -139,6 +151,25 @@ def settled_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.read(spark, f"{folder}/activity")
 
 
+def rolling_week(spark: SparkSession, tables: str) -> DataFrame:
+    """Seven-day figures for every day, from summaries kept for each hour in table ``hourly_summaries``.
+
+    A later run that summarises some hours anew replaces those. ``summaries.period_figures`` gives any other period.
+    """
+    events = stage(ingest.clean(batch.whole_log(spark, tables), columns=summaries.HOURLY_COLUMNS), "rolling_week")
+    url = f"{run_folder(spark, 'rolling_week')}/results"
+    results.upsert(summaries.hourly_summaries(events), url, "hourly_summaries", ["window_start"])
+    return summaries.rolling_figures(results.read_table(spark, url, "hourly_summaries"))
+
+
+def audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Users whom two devices or traffic sources share, from sketches kept for each day in table ``daily_audiences``."""
+    events = batch.clean_events(spark, tables, summaries.DAILY_COLUMNS)
+    url = f"{run_folder(spark, 'audience_overlap')}/results"
+    results.upsert(summaries.daily_audiences(events), url, "daily_audiences", ["day", "dimension", "value"])
+    return summaries.audience_overlap(results.read_table(spark, url, "daily_audiences"))
+
+
 def refresh_dashboards(
     spark: SparkSession,
     raw: DataFrame,

@@ -97,6 +97,10 @@ EVENTS_TABLE_SCHEMA = T.StructType(
     [T.StructField(c, _CLEAN_TYPES[c]) for c in CLEAN_COLUMNS] + [T.StructField("event_date", T.DateType())]
 )
 
+# Column of the stored events with the members that the event dictionary lacks, each with its JSON type.
+EXTRA_COLUMN = "extra"
+EXTRA_TYPE = T.MapType(T.StringType(), T.VariantType())
+
 # Event fields written back to the log by the encoder, under their documented names.
 DOCUMENTED_FIELDS = [
     "event_id", "ts", "user_id", "session_id", "app_version", "device_os", "traffic_source",

@@ -10,9 +10,10 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from eventide.functions.time import utc_day
-from eventide.schema import EVENTS_TABLE_SCHEMA
+from eventide.schema import EVENTS_TABLE_SCHEMA, EXTRA_COLUMN, EXTRA_TYPE
 
 
 def _dated(events: DataFrame) -> DataFrame:
@@ -34,8 +35,13 @@ def newest_run(spark: SparkSession, root: str) -> str:
     return max(str(status.getPath().getParent().toString()) for status in done)
 
 
-def read_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(EVENTS_TABLE_SCHEMA).parquet(newest_run(spark, root))
+def read_events(spark: SparkSession, root: str, extra: bool = False) -> DataFrame:
+    """The stored events; with ``extra``, also the members that clients sent and the event dictionary lacks.
+
+    ``extra`` is null where a run stored events without it. ``ingest.extra_member`` reads a field from it.
+    """
+    schema = StructType([*EVENTS_TABLE_SCHEMA.fields, StructField(EXTRA_COLUMN, EXTRA_TYPE)]) if extra else EVENTS_TABLE_SCHEMA
+    return spark.read.schema(schema).parquet(newest_run(spark, root))
 
 
 def append_events(events: DataFrame, root: str) -> None:
