@@ -60,6 +60,12 @@ def main(argv: list[str] | None = None) -> None:
     settle.add_argument("events", help="root of the events table")
     settle.add_argument("quarantine", help="where the letters that stay are written")
 
+    erase = sub.add_parser("erase", help="erase accounts from the stored archive, dead letters and clean events")
+    erase.add_argument("archive")
+    erase.add_argument("dead_letters")
+    erase.add_argument("events")
+    erase.add_argument("accounts", help="text file with one user id a line")
+
     publish = sub.add_parser("publish", help="send the clean events to a topic")
     publish.add_argument("tables")
     publish.add_argument("--brokers", required=True)
@@ -123,6 +129,12 @@ def main(argv: list[str] | None = None) -> None:
         from eventide.sources.tables import read_dead_letters
 
         settle_dead_letters(read_dead_letters(spark, args.tables), args.events, args.quarantine).groupBy("outcome").count().show()
+    elif args.command == "erase":
+        from eventide.plans.erase import erase_accounts
+
+        with open(args.accounts, encoding="utf-8") as file:
+            accounts = [line.rstrip("\r\n") for line in file if line.strip()]
+        print("delete once nothing reads them:", *erase_accounts(spark, accounts, args.archive, args.dead_letters, args.events), sep="\n")
     elif args.command == "publish":
         from eventide.plans import batch
         from eventide.sources import log

@@ -64,3 +64,48 @@ def related_products(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.join(sessions, "product_id").select(
         "product_id", "rank", "related_product_id", "sessions_together", (F.col("sessions_together") / F.col("sessions")).alias("share")
     )
+
+
+def user_flow(events: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """How often each step of a session is followed by each other one: ``moves``, and their ``share`` of all moves from it.
+
+    A step is the page type of a view, else the event type. Sessions come from ``start`` and leave to ``exit``. The next step
+    is looked up inside ``bucket_s``-long pieces of a session, then in its next piece, so one very busy session is spread
+    over many tasks.
+    """
+    piece = [*SESSION_KEYS, "bucket"]
+    rows = stage(events.select(
+        *SESSION_KEYS, "event_id", "event_time",
+        F.when(F.col("event_type") == "page_view", F.col("page_type")).otherwise(F.col("event_type")).alias("step"),
+        F.floor(F.unix_micros("event_time") / F.lit(bucket_s * 1_000_000)).alias("bucket"),
+    ), "user_flow")
+    firsts = rows.groupBy(*piece).agg(F.min_by("step", F.struct("event_time", "event_id")).alias("first"))
+    pieces = Window.partitionBy(*SESSION_KEYS).orderBy("bucket")
+    edges = firsts.select(*piece, "first", F.lag("first").over(pieces).isNull().alias("opens"), F.lead("first").over(pieces).alias("following"))
+    inside = F.lead("step").over(Window.partitionBy(*piece).orderBy("event_time", "event_id"))
+    onward = rows.withColumn("next", inside).join(edges.select(*piece, "following"), piece)
+    steps = onward.select("step", F.coalesce("next", "following", F.lit("exit")).alias("next_step"))
+    moves = steps.unionByName(edges.where("opens").select(F.lit("start").alias("step"), F.col("first").alias("next_step")))
+    counts = moves.groupBy("step", "next_step").agg(F.count(F.lit(1)).alias("moves"))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("step")))
+
+
+def price_drops(events: DataFrame) -> DataFrame:
+    """Users to notify: a product they favorited, and have not carted since, now costs less than it did then.
+
+    The price now is that of the product's last cart add or favorite by anyone; events without a price tell none.
+    """
+    rows = stage(events.where(F.col("event_type").isin(*PRODUCT_TYPES)).select(
+        "user_id", "product_id", (F.col("event_type") == "favorite_add").alias("favorite"), cents("price").alias("price"),
+        F.struct("event_time", "event_id").alias("at"),
+    ), "price_drops")
+    priced = F.col("price").isNotNull()
+    now = rows.where(priced).groupBy("product_id").agg(F.max_by("price", "at").alias("current_price"))
+    liked = rows.groupBy("user_id", "product_id").agg(
+        F.max(F.when(F.col("favorite") & priced, F.struct("at", "price"))).alias("liked"),
+        F.max(F.when(~F.col("favorite"), F.col("at"))).alias("carted"),
+    ).where(F.col("liked").isNotNull() & (F.col("carted").isNull() | (F.col("carted") < F.col("liked.at"))))
+    return liked.join(now, "product_id").where(F.col("current_price") < F.col("liked.price")).select(
+        "user_id", "product_id", F.col("liked.at.event_time").alias("favorited_at"),
+        F.col("liked.price").alias("favorite_price"), "current_price",
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import CLEAN_TOPIC, repeated_names_allowed
 from eventide.functions.time import parse_event_time, utc_day
-from eventide.operators import fields, ingest, journeys, log_order, metrics, ranking, sessions, users
+from eventide.operators import alerts, fields, ingest, journeys, log_order, metrics, ranking, sessions, users
 from eventide.schema import CORRUPT_COLUMN, ENVELOPE_COLUMNS, EXTRA_COLUMN
 from eventide.sources import archive, offsets
 from eventide.sources.tables import (
@@ -262,6 +262,10 @@ def related_products(spark: SparkSession, tables: str) -> DataFrame:
     return journeys.related_products(clean_events(spark, tables, ["user_id", "session_id", "event_type", "product_id"]))
 
 
+def user_flow(spark: SparkSession, tables: str) -> DataFrame:
+    return journeys.user_flow(clean_events(spark, tables, _SESSION + ["page_type"]))
+
+
 # --- users, over the archive and the live log as one ----------------------------------------------
 
 def whole_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -281,6 +285,11 @@ def retention_cohorts(spark: SparkSession, tables: str) -> DataFrame:
     return users.retention_cohorts(ingest.clean(whole_log(spark, tables), columns=["user_id", "event_time"]))
 
 
+def price_drop_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Users to tell that a product they favorited has become cheaper."""
+    return journeys.price_drops(ingest.clean(whole_log(spark, tables), columns=["user_id", "event_type", "product_id", "price", "event_time"]))
+
+
 # --- data quality over raw records --------------------------------------------------------------
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -291,6 +300,10 @@ def field_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return fields.field_inventory(ingest.decode(_raw(spark, tables)))
 
 
+def log_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    return alerts.log_alerts(ingest.prepare(whole_log(spark, tables)))
+
+
 def ingest_health(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.ingest_health(raw_timed(_raw(spark, tables)))
 

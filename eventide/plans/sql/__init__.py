@@ -34,4 +34,6 @@ def reference_sql(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _SHARED and not p.stem.startswith(_LOG_PREFIX))
+    """The jobs stated here: every file but the shared steps and the logs that they read."""
+    parts = ("src AS", "log_records AS")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not _body(p.read_text()).startswith(parts))

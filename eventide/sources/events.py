@@ -1,4 +1,4 @@
-"""The stored clean events: one Parquet folder per run, partitioned by event date.
+"""Tables that are written anew by each run, first of all the clean events: one Parquet folder per run, partitioned by date.
 
 Each run writes a folder of its own below the table's root. Readers take the newest that was
 written to its end, so a failed run leaves the table as it was, and no date of an earlier
@@ -21,18 +21,29 @@ def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_day("event_time")).hint("rebalance", "event_date")
 
 
+def store_run(rows: DataFrame, root: str, *partitions: str) -> None:
+    """Replaces the rows of the table at ``root``. A run that fails leaves the table as it was."""
+    rows.write.partitionBy(*partitions).parquet(f"{root}/run-{time.time_ns():020d}")
+
+
 def store_events(events: DataFrame, root: str) -> None:
     """Replaces the table's rows by ``events``."""
-    _dated(events).write.partitionBy("event_date").parquet(f"{root}/run-{time.time_ns():020d}")
+    store_run(_dated(events), root, "event_date")
 
 
-def newest_run(spark: SparkSession, root: str) -> str:
-    """The folder that holds the table's rows now."""
+def complete_runs(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all runs that were written to their end, oldest first."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/run-*/_SUCCESS")
     done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    if not done:
-        raise FileNotFoundError(f"no complete run of the events table below {root}")
-    return max(str(status.getPath().getParent().toString()) for status in done)
+    return sorted(str(status.getPath().getParent().toString()) for status in done or [])
+
+
+def newest_run(spark: SparkSession, root: str) -> str:
+    """The folder that holds the table's rows now."""
+    runs = complete_runs(spark, root)
+    if not runs:
+        raise FileNotFoundError(f"no complete run of a table below {root}")
+    return runs[-1]
 
 
 def read_events(spark: SparkSession, root: str, extra: bool = False) -> DataFrame:

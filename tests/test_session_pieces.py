@@ -38,3 +38,10 @@ def test_search_to_cart(events):
     short, whole = (journeys.search_to_cart(events, bucket_s=s).collect() for s in (60, 10**9))
     assert sorted(short, key=str) == sorted(whole, key=str)
     assert {r.term for r in short} == {"mug", "lamp", None}
+
+
+def test_user_flow(events):
+    rows = events.selectExpr("*", "'home' AS page_type")
+    short, whole = (sorted(journeys.user_flow(rows, bucket_s=s).collect()) for s in (60, 10**9))
+    assert short == whole
+    assert sum(r.moves for r in short) == 400 + rows.select("session_id").distinct().count()
