@@ -4,11 +4,17 @@ Every record is a gzip member of its own that states its compressed length in th
 field of the gzip header, so a reader inflates the record's headers first and jumps over
 payloads that nobody asked for. Filters on the record type and on other header columns
 are applied before a payload is decoded.
+
+Archives of other writers are read too, ``.warc.gz`` and plain ``.warc``. They are read from start to end, since their records
+don't tell their compressed length. ``payload`` is the body of an HTTP message, or the whole block of any other record
+(``conversion``, ``metadata``, ``warcinfo`` and the like).
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
+import io
 import struct
 import uuid
 import zlib
@@ -44,7 +50,9 @@ _NAMES = {
     "WARC-Refers-To": "refers_to",
 }
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_SUFFIX = ".warc.gz"
+_SUFFIXES = (".warc.gz", ".warc")
+# Files of this writer begin with this, lists of the complete ones with the other.
+_OWN, _LIST = "records-", "_complete-"
 
 
 def _clean(value: str) -> str:
@@ -75,9 +83,15 @@ def member(data: bytes, level: int = 3) -> bytes:
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path and the path there; ``file:/x`` counts as local."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
+    """The file system of a path and the path there; ``file:/x`` counts as local, ``s3a:`` and ``s3n:`` as ``s3:``.
+
+    For ``hdfs:`` every node needs Hadoop's native client library.
+    """
+    scheme, colon, rest = path.partition(":")
+    if colon and scheme == "file":
+        path = "/" + rest.lstrip("/")
+    elif colon and scheme in ("s3a", "s3n"):
+        path = "s3:" + rest
     return fs.FileSystem.from_uri(path)
 
 
@@ -99,8 +113,8 @@ class _Writer(DataSourceArrowWriter):
         for batch in iterator:
             for row in batch.to_pylist():
                 if out is None:
-                    files.append(f"{folder}/{uuid.uuid4().hex}")
-                    out = store.open_output_stream(files[-1])
+                    files.append(f"{folder}/{_OWN}{uuid.uuid4().hex}.warc.gz")
+                    out = store.open_output_stream(files[-1], compression=None)  # the members are packed already
                 out.write(member(record(row)))
                 if out.tell() >= self.file_bytes:
                     out.close()
@@ -110,12 +124,12 @@ class _Writer(DataSourceArrowWriter):
         return _Written(files)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        """Only now the files get the names that readers look for, so retried tasks leave no records twice."""
+        """Lists the complete files. Readers skip files of this writer that no list names, so retried tasks leave no records twice."""
         store, folder = _store(self.path)
         store.create_dir(folder, recursive=True)
-        for m in messages:
-            for name in m.files if m else []:
-                store.move(name, name + _SUFFIX)
+        names = [name.rpartition("/")[2] for m in messages if m for name in m.files]
+        with store.open_output_stream(f"{folder}/{_LIST}{uuid.uuid4().hex}") as out:
+            out.write("\n".join(names).encode())
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         store, _ = _store(self.path)
@@ -129,45 +143,73 @@ class _Part(InputPartition):
         self.files = files
 
 
-def _members(file: pa.NativeFile, size: int, wanted) -> Iterator[tuple[dict, bytes | None]]:
+def _records(file: pa.NativeFile, wanted) -> Iterator[tuple[dict, bytes]]:
     """Headers and block of each wanted record; others' payloads are jumped over."""
+    start = file.read(14)
+    file.seek(0)
+    if start[:2] != b"\x1f\x8b":
+        return _plain_records(io.BufferedReader(file, 1 << 20), wanted)
+    if start[3] == 4 and start[12:] == b"sl":
+        return _members(file, file.size(), wanted)
+    return _plain_records(gzip.GzipFile(fileobj=file), wanted)
+
+
+def _members(file: pa.NativeFile, size: int, wanted) -> Iterator[tuple[dict, bytes]]:
+    """The records of a file whose members state their lengths."""
     at = 0
     while at < size:
         file.seek(at)
-        start = file.read(24)
-        known = len(start) == 24 and start[3] == 4 and start[12:14] == b"sl"
-        if known:
-            length = struct.unpack_from("<I", start, 16)[0]
-            after = at + 24 + length + 8
-            body, packer = file.read(min(length, 2048)), zlib.decompressobj(-zlib.MAX_WBITS)
-        else:  # written by others: the member must be inflated to find its end
-            file.seek(at)
-            body, packer, after, length = b"", zlib.decompressobj(zlib.MAX_WBITS | 16), None, None
-        data = packer.decompress(body)
-        read = len(body)
-        while b"\r\n\r\n" not in data and not packer.eof and (more := file.read(1 << 16 if length is None else min(1 << 16, length - read))):
+        length = struct.unpack_from("<I", file.read(24), 16)[0]
+        body, packer = file.read(min(length, 2048)), zlib.decompressobj(-zlib.MAX_WBITS)
+        data, read = packer.decompress(body), len(body)
+        while b"\r\n\r\n" not in data and (more := file.read(min(1 << 16, length - read))):
             read += len(more)
             data += packer.decompress(more)
         head, _, rest = data.partition(b"\r\n\r\n")
         fields = _fields(head)
-        keep = wanted(fields)
-        if keep or after is None:
+        if wanted(fields):
             pieces = [rest]
-            while not packer.eof and (more := file.read(1 << 20 if length is None else min(1 << 20, length - read))):
+            while more := file.read(min(1 << 20, length - read)):
                 read += len(more)
                 pieces.append(packer.decompress(more))
-            rest = b"".join(pieces)
-        if after is None:
-            after = at + read - len(packer.unused_data)
-        if keep:
-            yield fields, rest[: int(fields.get("Content-Length", 0))]
-        if after <= at:
-            break
-        at = after
+            yield fields, b"".join(pieces)[: int(fields["content-length"])]
+        at += 24 + length + 8
+
+
+def _plain_records(stream: io.BufferedIOBase, wanted) -> Iterator[tuple[dict, bytes]]:
+    """The records of a plain or unpacked file. One that states no length, or none that is a number, counts as empty."""
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # blank lines between records, or what follows a record without a length
+        head = [line]
+        while (line := stream.readline()).strip():
+            head.append(line)
+        fields = _fields(b"".join(head))
+        length = _number(fields.get("content-length")) or 0
+        if wanted(fields):
+            yield fields, stream.read(length)
+        else:
+            stream.seek(length, io.SEEK_CUR)
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
+    """Header fields by lower-case name, without the first line."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\n")[1:])
+    return {name.strip().lower(): value.strip(" \t\r") for name, colon, value in lines if colon}
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.isascii() and text.isdigit() else None
+
+
+def _row(fields: dict[str, str], block: bytes) -> dict:
+    """A revisit has no payload of its own; its HTTP headers may state how long the payload was."""
+    row, payload, stated = {column: fields.get(header.lower()) for header, column in _NAMES.items()}, block, None
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        stated = _number(_fields(http).get("content-length"))
+    revisit = row["record_type"] == "revisit"
+    return row | {"payload_bytes": stated if revisit else len(payload), "payload": None if revisit else payload}
 
 
 class _Reader(DataSourceReader):
@@ -188,8 +230,14 @@ class _Reader(DataSourceReader):
         """Whole files, small ones together up to ``part_bytes``."""
         store, path = _store(self.path)
         found = store.get_file_info(fs.FileSelector(path, recursive=True)) if store.get_file_info(path).type == fs.FileType.Directory else [store.get_file_info(path)]
+        name = lambda info: info.path.rpartition("/")[2]
+        complete, lists = set(), [i for i in found if name(i).startswith(_LIST)]
+        for info in lists:
+            with store.open_input_file(info.path) as file:
+                complete.update(file.read().decode().split("\n"))
+        found = [i for i in found if i.path.endswith(_SUFFIXES) and (not lists or not name(i).startswith(_OWN) or name(i) in complete)]
         parts, room = [], 0
-        for info in sorted((i for i in found if i.path.endswith(_SUFFIX)), key=lambda i: i.path):
+        for info in sorted(found, key=lambda i: i.path):
             if not parts or info.size > room:
                 parts.append(_Part([]))
                 room = self.part_bytes
@@ -199,18 +247,15 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: _Part) -> Iterator[pa.RecordBatch]:
         store, _ = _store(self.path)
-        names = {column: header for header, column in _NAMES.items()}
+        names = {column: header.lower() for header, column in _NAMES.items()}
         wanted = lambda fields: all(fields.get(names[c]) in values for c, values in self.wanted.items())
         rows, held = [], 0
         for name in partition.files:
             with store.open_input_file(name) as file:
-                for fields, block in _members(file, file.size(), wanted):
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    row = {column: fields.get(header) for header, column in _NAMES.items()}
-                    row["payload_bytes"] = int(_fields(http).get("Content-Length", len(payload)))
-                    row["payload"] = None if row["record_type"] == "revisit" else payload
+                for fields, block in _records(file, wanted):
+                    row = _row(fields, block)
                     rows.append(row)
-                    held += len(payload)
+                    held += len(block)
                     if len(rows) >= 5_000 or held >= 8 << 20:
                         yield _batch(rows)
                         rows, held = [], 0
