@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import CLEAN_TOPIC, repeated_names_allowed
 from eventide.functions.time import parse_event_time, utc_day
-from eventide.operators import alerts, fields, ingest, journeys, log_order, metrics, ranking, sessions, users
+from eventide.operators import alerts, fields, ingest, journeys, log_order, metrics, ranking, recommend, sessions, users
 from eventide.schema import CORRUPT_COLUMN, ENVELOPE_COLUMNS, EXTRA_COLUMN
 from eventide.sources import archive, offsets
 from eventide.sources.tables import (
@@ -290,6 +290,17 @@ def price_drop_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return journeys.price_drops(ingest.clean(whole_log(spark, tables), columns=["user_id", "event_type", "product_id", "price", "event_time"]))
 
 
+# Recommendations learn from what came before; later events show how good they are.
+LEARN_UNTIL = datetime(2024, 3, 15, tzinfo=timezone.utc)
+WISH_COLUMNS = ["user_id", "session_id", "event_type", "product_id", "event_time"]
+
+
+def user_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten products for each user; ``recommend.hits`` counts those that they wanted later."""
+    events = ingest.clean(whole_log(spark, tables), columns=WISH_COLUMNS)
+    return recommend.recommendations(events.where(F.col("event_time") < F.lit(LEARN_UNTIL)))
+
+
 # --- data quality over raw records --------------------------------------------------------------
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
