@@ -14,7 +14,7 @@ RAW_TOPIC = "shop.events.raw"
 CLEAN_TOPIC = "shop.events.clean"
 DLQ_TOPIC = "shop.events.dlq"
 
-# Streaming defaults of the original job: 10-minute watermark, 10-second trigger.
+# Streaming defaults: 10-minute watermark, 10-second trigger.
 WATERMARK_DELAY = "10 minutes"
 TRIGGER_INTERVAL = "10 seconds"
 # Largest accepted lead of an event's own clock over the log's append time.

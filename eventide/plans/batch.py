@@ -73,7 +73,7 @@ def raw_timed(envelope: DataFrame) -> DataFrame:
     )
 
 
-# --- the original count -------------------------------------------------------------------------
+# --- the unvalidated count -------------------------------------------------------------------------
 
 def event_type_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Raw events per 1-minute event-time window and type, without validation or dedup."""
