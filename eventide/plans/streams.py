@@ -48,7 +48,7 @@ def _to_table(
 
 
 def event_type_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The original job in update mode; the result table holds the last count per key."""
+    """The count per minute and type in update mode; the result table holds the last count per key."""
     run = run_folder(spark, "event_type_counts_stream")
     url = f"{run}/results"
     sink = jobs.upsert_batches(url, "result", ["window_start", "event_type"])
@@ -57,13 +57,13 @@ def event_type_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_type_counts_complete(spark: SparkSession, tables: str) -> DataFrame:
-    """The original count in complete mode: every window re-emitted each trigger."""
+    """The count in complete mode: every window re-emitted each trigger."""
     stream = jobs.raw_event_counts(log_stream(spark, tables))
     return _to_table(spark, "event_type_counts_complete", stream, ["window_start", "event_type"], "complete")
 
 
 def event_type_counts_append(spark: SparkSession, tables: str) -> DataFrame:
-    """The original count in append mode: each window emitted once, when it closes."""
+    """The count in append mode: each window emitted once, when it closes."""
     stream = jobs.raw_event_counts(log_stream(spark, tables))
     return _to_table(spark, "event_type_counts_append", stream, ["window_start", "event_type"], "append")
 

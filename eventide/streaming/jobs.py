@@ -53,7 +53,7 @@ def with_trigger(writer, trigger: str | dict):
     return writer.trigger(processingTime=trigger)
 
 
-# --- the original job --------------------------------------------------------------------------
+# --- the count per minute and type --------------------------------------------------------------------------
 
 def raw_event_counts(log: DataFrame, window: str = metrics.MINUTE, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Records per event-time window and type, as sent: no validation, no dedup.
@@ -71,7 +71,7 @@ def start_event_type_counts(
     trigger: str | dict = TRIGGER_INTERVAL,
     sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Runs the original job: counts per minute and type, printed in full to the console.
+    """Runs the count: events per minute and type, printed in full to the console.
 
     Without a ``checkpoint`` a restart starts over (the console is not a
     durable sink); pass one, or a ``sink`` function, for anything durable.
