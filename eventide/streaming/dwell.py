@@ -3,12 +3,16 @@
 A view that reports no engagement lasts until the next event of its session. Each session keeps its events until
 the watermark has passed them, as earlier ones may still come, and then goes through them in order. A timeout ends
 the wait for a next event after ``LONGEST_WAIT``.
+
+Sessions are short and many, and each call with a state costs some milliseconds, so sessions are kept in groups by
+their hash: a micro-batch takes one call for each group, not for each session.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from itertools import groupby, repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,11 +28,17 @@ from eventide.streaming.jobs import kept, query_of, with_trigger
 
 LONGEST_WAIT = dt.timedelta(hours=1)
 
+# Groups of sessions. A group's waiting events are in memory together; a checkpoint goes on only with the number it began with.
+SESSION_GROUPS = 1024
+
 _COLUMNS = ["event_id", "user_id", "session_id", "at", "page_type", "dwell_ms"]
 _DWELL = "event_id string, user_id string, session_id string, at long, page_type string, dwell_ms long"
-# The waiting events, column by column: time in microseconds, id, page type, and whether it is a view of unknown dwell.
-# The first of them has been passed if ``passed`` is true: it is a view that waits for the next event.
-_STATE = "passed boolean, at array<long>, event_id array<string>, page_type array<string>, open array<boolean>"
+# The waiting events, column by column: session, whether the event comes after what has been passed, time in microseconds,
+# id, page type, and whether it is a view of unknown dwell. One that has been passed is a view that waits for the next event.
+_STATE = (
+    "user_id array<string>, session_id array<string>, ahead array<boolean>, at array<long>, event_id array<string>, "
+    "page_type array<string>, open array<boolean>"
+)
 _WAIT_US = LONGEST_WAIT // dt.timedelta(microseconds=1)
 
 
@@ -54,26 +64,35 @@ def pass_events(view: tuple | None, waiting: list[tuple], watermark_us: int) ->
 
 
 def session_dwell(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Gives each page view of a session its dwell, once."""
-    passed, *columns = state.get if state.exists else (False, [], [], [], [])
-    waiting, out = list(zip(*columns, strict=True)), []
-    view = waiting.pop(0) if passed else None
+    """Gives each page view of a group of sessions its dwell, once."""
+    waiting, out = list(zip(*state.get, strict=True)) if state.exists else [], []
     for batch in [] if state.hasTimedOut else batches:
         is_view = batch["event_type"] == "page_view"
         reported = batch["engagement_ms"].notna()
-        waiting.extend(zip(batch["at"].tolist(), batch["event_id"], batch["page_type"], (is_view & ~reported).tolist(), strict=True))
+        ids = [batch[c] for c in SESSION_KEYS]
+        waiting.extend(zip(*ids, repeat(True), batch["at"].tolist(), batch["event_id"], batch["page_type"], (is_view & ~reported).tolist()))
         told = batch[is_view & reported]
-        out.extend(zip(told["event_id"], told["at"].tolist(), told["page_type"], told["engagement_ms"].astype("int64").tolist(), strict=True))
-    view, waiting, settled = pass_events(view, sorted(waiting, key=lambda e: e[:2]), state.getCurrentWatermarkMs() * 1000)
-    out.extend((event_id, at, page_type, dwell) for (at, event_id, page_type, _), dwell in settled)
-    if view or waiting:
-        state.update((view is not None, *map(list, zip(*([view] if view else []), *waiting, strict=True))))
-        due = min([e[0] for e in waiting[:1]] + ([view[0] + _WAIT_US + 1] if view else []))
-        state.setTimeoutTimestamp(max(-(-due // 1000), state.getCurrentWatermarkMs() + 1))
+        out.append(told.assign(dwell_ms=told["engagement_ms"].astype("int64"))[_COLUMNS])
+    watermark_us, kept, due, rows = state.getCurrentWatermarkMs() * 1000, [], [], []
+    waiting.sort(key=lambda e: e[:5])
+    for session, events in groupby(waiting, key=lambda e: e[:2]):
+        events = list(events)
+        view = None if events[0][2] else events.pop(0)[3:]
+        view, left, settled = pass_events(view, [e[3:] for e in events], watermark_us)
+        rows.extend((event_id, *session, at, page_type, dwell) for (at, event_id, page_type, _), dwell in settled)
+        if view:
+            kept.append((*session, False, *view))
+            due.append(view[0] + _WAIT_US + 1)
+        if left:
+            kept.extend((*session, True, *e) for e in left)
+            due.append(left[0][0])
+    if kept:
+        state.update(tuple(map(list, zip(*kept, strict=True))))
+        state.setTimeoutTimestamp(max(-(-min(due) // 1000), state.getCurrentWatermarkMs() + 1))
     elif state.exists:
         state.remove()
-    rows = [(event_id, *key, at, page_type, dwell) for event_id, at, page_type, dwell in out]
-    yield pd.DataFrame(rows, columns=_COLUMNS).astype({"dwell_ms": "Int64"})
+    for part in [*out, pd.DataFrame(rows, columns=_COLUMNS)]:
+        yield part.astype({"dwell_ms": "Int64"})
 
 
 def live_dwell(clean: DataFrame) -> DataFrame:
@@ -82,7 +101,8 @@ def live_dwell(clean: DataFrame) -> DataFrame:
     Run it in append mode.
     """
     events = clean.select(*SESSION_KEYS, "event_id", "event_time", F.unix_micros("event_time").alias("at"), "event_type", "page_type", "engagement_ms")
-    dwell = events.groupBy(*SESSION_KEYS).applyInPandasWithState(session_dwell, _DWELL, _STATE, "append", "EventTimeTimeout")
+    grouped = events.withColumn("sessions", F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(SESSION_GROUPS))).groupBy("sessions")
+    dwell = grouped.applyInPandasWithState(session_dwell, _DWELL, _STATE, "append", "EventTimeTimeout")
     return dwell.select("event_id", *SESSION_KEYS, F.timestamp_micros("at").alias("event_time"), "page_type", "dwell_ms")
 
 

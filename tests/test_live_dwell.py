@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 import random
+from types import SimpleNamespace
+
+import pandas as pd
 
 from eventide.config import run_folder
 from eventide.operators import ingest, sessions
@@ -73,3 +76,23 @@ def test_views_are_settled_in_order():
     assert dwell.pass_events(view(5), [], 3605 * 1_000_000) == (view(5), [], [])
     assert dwell.pass_events(view(5), [view(3606)], 3606 * 1_000_000) == (view(3606), [], [(view(5), None)])
     assert dwell.pass_events(view(5), [], 3605 * 1_000_000 + 1) == (None, [], [(view(5), None)])
+
+
+def test_one_call_settles_many_sessions():
+    state = SimpleNamespace(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: 0, setTimeoutTimestamp=lambda ms: setattr(state, "due", ms))
+    state.update = lambda value: state.__dict__.update(exists=True, get=value)
+    state.remove = lambda: state.__dict__.update(exists=False)
+    events = [("u", f"s{n}", f"e{n}-{k}", (n + k * 60) * 1_000_000, "page_view", "home", None) for k in (2, 0, 1) for n in range(500)]
+    columns = ["user_id", "session_id", "event_id", "at", "event_type", "page_type", "engagement_ms"]
+    batch = pd.DataFrame(events, columns=columns).astype({"engagement_ms": "float64"})
+
+    def call(batches):
+        found = pd.concat(dwell.session_dwell((0,), iter(batches), state))
+        return {r.event_id: None if pd.isna(r.dwell_ms) else r.dwell_ms for r in found.itertuples()}
+
+    assert call([batch]) == {} and state.due == 1_000
+    state.hasTimedOut, state.getCurrentWatermarkMs = True, lambda: 1_000_000
+    assert call([]) == {f"e{n}-{k}": 60_000 for n in range(500) for k in (0, 1)}
+    assert len(state.get[0]) == 500 and state.due == 3_720_001
+    state.getCurrentWatermarkMs = lambda: 10_000_000
+    assert call([]) == {f"e{n}-2": None for n in range(500)} and not state.exists
