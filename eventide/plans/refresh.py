@@ -14,7 +14,7 @@ from eventide.operators import ingest, metrics, ranking, sessions, summaries
 from eventide.plans import batch
 from eventide.schema import ENVELOPE_COLUMNS, EXTRA_COLUMN
 from eventide.sources import archive, events, keyed, results
-from eventide.sources.tables import read_dead_letters, read_event_archive, read_raw_events, stage
+from eventide.sources.tables import read_dead_letters, read_event_archive, read_raw_events, spread, stage
 
 
 def product_activity_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,7 +128,7 @@ def count_once(log: DataFrame, folder: str, writer: str, batch_id: int) -> None:
     seen = f"{folder}/seen"
     events = ingest.clean(log, columns=ACTIVITY_COLUMNS)
     if keyed.exists(log.sparkSession, seen):
-        events = events.join(keyed.read(log.sparkSession, seen), "event_id", "left_anti")
+        events = events.join(keyed.read_keys(log.sparkSession, seen), "event_id", "left_anti")
     new = stage(events, "count_once")
     keyed.add(metrics.item_activity(new), f"{folder}/activity", ["window_start", "window_end", "event_type", "item"], writer, batch_id)
     keyed.upsert(new.select("event_id"), seen, ["event_id"], writer, batch_id)
@@ -145,7 +145,8 @@ def settled_metrics(spark: SparkSession, tables: str) -> DataFrame:
     days = [r.day for r in live.select(day.alias("day")).distinct().orderBy("day").collect()]
     batches = [read_event_archive(spark, tables).select(*ENVELOPE_COLUMNS)]
     starts = [datetime.combine(d, time(), timezone.utc) for d in days]
-    batches += [live.where((F.col("timestamp") >= F.lit(s)) & (F.col("timestamp") < F.lit(s + timedelta(days=1)))) for s in starts]
+    # A log in order of time has a day in one file or two: without dealing it out anew, as few tasks would parse it.
+    batches += [spread(live.where((F.col("timestamp") >= F.lit(s)) & (F.col("timestamp") < F.lit(s + timedelta(days=1))))) for s in starts]
     for n, log in enumerate([*batches, archive.dead_letters_as_log(read_dead_letters(spark, tables))]):
         count_once(log, folder, "settled_metrics", n)
     return keyed.read(spark, f"{folder}/activity")

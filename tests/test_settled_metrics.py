@@ -7,7 +7,7 @@ from eventide.config import run_folder
 from eventide.operators import ingest, metrics
 from eventide.plans import batch, refresh
 from eventide.sources import archive, keyed
-from eventide.sources.tables import read_dead_letters
+from eventide.sources.tables import read_dead_letters, spread
 
 
 def rows(table):
@@ -41,3 +41,18 @@ def test_a_batch_that_failed_half_way_counts_once(spark, data_dir, monkeypatch):
         refresh.count_once(log, folder, "w", n)
     assert rows(keyed.read(spark, f"{folder}/activity")) == once
     assert keyed.read(spark, f"{folder}/seen").count() == sum(n for n, *_ in once.values())
+
+
+def test_a_day_that_lies_in_one_file_is_dealt_to_all_tasks(spark):
+    folder = run_folder(spark, "test")
+    spark.range(0, 8000, numPartitions=8).write.parquet(folder)
+    day = spark.read.parquet(folder).where("id < 1000")
+    sizes = [r["count"] for r in spread(day).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) >= 4 and max(sizes) < 500
+
+
+def test_stored_keys_are_those_of_all_parts(spark):
+    folder = run_folder(spark, "test")
+    for n in range(3):
+        keyed.upsert(spark.range(n * 5, n * 5 + 10), folder, ["id"], "w", n)
+    assert {r.id for r in keyed.read_keys(spark, folder).collect()} == set(range(20))
