@@ -30,3 +30,12 @@ def test_event_time_parsed_once(spark, data_dir):
 def test_counts_read_only_needed_columns(spark, data_dir):
     plan = _plan(batch.ingest_health(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<value:binary,partition:int,timestamp:timestamp>" in plan or "key:binary" not in plan
+
+
+def test_page_dwell_deals_out_events_by_session_once(spark, data_dir):
+    dwell = batch.page_dwell(spark, f"{data_dir}/sf0.001")
+    dwell.collect()
+    ran = _plan(dwell).split("Initial Plan")[0]
+    # By event id, by session and hour, and the last event of each hour by session.
+    assert ran.count("- Exchange hashpartitioning(") == 3
+    assert "Join" not in ran

@@ -45,3 +45,33 @@ def test_user_flow(events):
     short, whole = (sorted(journeys.user_flow(rows, bucket_s=s).collect()) for s in (60, 10**9))
     assert short == whole
     assert sum(r.moves for r in short) == 400 + rows.select("session_id").distinct().count()
+
+
+def test_page_dwell(spark):
+    start = datetime(2024, 3, 4, tzinfo=timezone.utc)
+    rows = [  # event, user, session, second, type, engagement
+        ("a", "u", "s", 0, "page_view", None),
+        ("b", "u", "s", 20, "cart_add", None),
+        ("c", "u", "s", 50, "page_view", None),  # the last of its minute; the session goes on three minutes later
+        ("d", "u", "s", 200, "page_view", 12.7),
+        ("d", "u", "s", 200, "page_view", None),  # a repeated id
+        ("e", "u", "s", 330, None, None),
+        ("f", "u", "s", 400, "page_view", None),
+        ("g", None, "s", 0, "page_view", None),
+        ("h", None, "s", 30, "page_view", None),  # without a user, the next minute is no part of the session
+        ("i", None, "s", 90, "page_view", 5.0),
+        ("j", "u", None, 0, "page_view", None),
+        ("k", "u", None, 90, "page_view", None),
+        ("l", "v", "s", None, "page_view", None),
+        ("m", "v", "s", 0, "page_view", None),
+    ]
+    events = spark.createDataFrame(
+        [(i, u, s, None if t is None else start + timedelta(seconds=t), kind, "home", ms) for i, u, s, t, kind, ms in rows],
+        "event_id string, user_id string, session_id string, event_time timestamp, event_type string, page_type string, engagement_ms double",
+    )
+    found = [(r.event_id, r.dwell_ms) for r in sessions.page_dwell(events, bucket_s=60).collect()]
+    assert [x for x in sorted(found, key=str) if x[0] != "d"] == [
+        ("a", 20_000), ("c", 150_000), ("f", None), ("g", 30_000), ("h", None), ("i", 5), ("j", None), ("k", None), ("l", None), ("m", None),
+    ]
+    repeated = [ms for i, ms in found if i == "d"]
+    assert len(repeated) == 2 and 12 in repeated and {*repeated} <= {12, 0, 130_000}
